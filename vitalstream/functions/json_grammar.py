@@ -1,0 +1,86 @@
+"""Strict JSON recognised by Java regular expressions.
+
+Spark's JSON readers are lenient: they stop after the first value (so
+``{"a":1}x`` parses), coerce numbers and objects to text for string
+fields, and turn the string ``"NaN"`` into a double.  Validation rules for
+messages and data lines need the exact JSON token kind of each top-level
+member, so this module builds regular expressions for strict JSON that run
+inside the JVM (``rlike`` / ``regexp_extract``) with no Python in the loop.
+
+The grammar is RFC 8259 plus the bare ``NaN``, ``Infinity`` and
+``-Infinity`` literals.  Nesting is recognised up to ``MAX_DEPTH`` levels
+below the top-level value, which keeps the expression small; deeper
+documents are treated as not being strict JSON.  All repetitions are
+possessive: JSON is deterministic, so no match ever needs backtracking, and
+possessive loops keep the Java matcher linear on long lines.
+"""
+
+from __future__ import annotations
+
+MAX_DEPTH = 4
+
+# JSON white space: space, tab, line feed, carriage return.
+WS = r"[ \t\n\r]*+"
+
+# A string: no raw quote, backslash or control character; simple escapes
+# or \uXXXX.
+STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4}))*+"'
+
+# A number as RFC 8259 writes it: no leading zeros, no leading '+',
+# digits on both sides of a decimal point.
+NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+
+# The three non-finite literals that the data files use for numbers.
+NON_FINITE = r"(?:NaN|Infinity|-Infinity)"
+
+# Integer literal: no fraction and no exponent.
+INTEGER = r"-?+(?:0|[1-9][0-9]*+)"
+
+SCALAR = rf"(?:{STRING}|{NUMBER}|{NON_FINITE}|true|false|null)"
+
+
+def _array(inner: str) -> str:
+    # Each element is followed either by a comma that does not close the
+    # array or by the closing bracket, so ``inner`` appears only once.
+    return rf"\[{WS}(?:{inner}{WS}(?:,{WS}(?!\])|(?=\])))*+\]"
+
+
+def _object(inner: str) -> str:
+    member = rf"{STRING}{WS}:{WS}{inner}{WS}"
+    return rf"\{{{WS}(?:{member}(?:,{WS}(?!\}})|(?=\}})))*+\}}"
+
+
+def _value(depth: int) -> str:
+    """A JSON value nested at most ``depth`` levels deep."""
+    value = SCALAR
+    for _ in range(depth):
+        value = rf"(?:{SCALAR}|{_array(value)}|{_object(value)})"
+    return value
+
+
+_INNER = _value(MAX_DEPTH)
+
+#: Exactly one JSON value of any kind, white space allowed around it.
+ANY_VALUE = rf"^{WS}(?:{SCALAR}|{_array(_INNER)}|{_object(_INNER)}){WS}\z"
+
+#: Exactly one JSON object, white space allowed around it.
+OBJECT = rf"^{WS}{_object(_INNER)}{WS}\z"
+
+
+def member_token(key: str) -> str:
+    """Pattern whose group 1 is the raw token of top-level member ``key``.
+
+    The whole text must be one strict JSON object.  When the key occurs
+    more than once the last occurrence wins, as in common JSON decoders:
+    the leading member list is greedy, and backtracking over it only
+    moves across whole members.  The key must be plain ASCII letters,
+    digits or underscores.
+    """
+    if not key.replace("_", "").isalnum() or not key.isascii():
+        raise ValueError(f"unsupported member name: {key!r}")
+    member = rf"{STRING}{WS}:{WS}{_INNER}{WS}"
+    return (
+        rf"^{WS}\{{{WS}(?:{member},{WS})*"
+        rf'"{key}"{WS}:{WS}({_INNER}){WS}'
+        rf"(?:,{WS}{member})*+\}}{WS}\z"
+    )
