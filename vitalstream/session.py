@@ -9,8 +9,11 @@ recorded in the session so that later jobs reuse it.
 from __future__ import annotations
 
 import tempfile
+import types
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -32,3 +35,8 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module: types.ModuleType) -> None:
+    """Pickle the module's functions and classes by value for Python tasks."""
+    cloudpickle.register_pickle_by_value(module)
