@@ -1,0 +1,18 @@
+"""Queries that plain SQL can state, compared with DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+from sqlcheck import same_rows
+
+from vitalstream.plans import listing, notices, quality
+
+
+@pytest.mark.parametrize("job,sql", [
+    (notices.redelivered_messages, notices.REDELIVERED_MESSAGES_SQL),
+    (quality.repeated_lines, quality.REPEATED_LINES_SQL),
+    (quality.object_line_counts, quality.OBJECT_LINE_TOTALS_SQL),
+    (listing.clean_listing, listing.CLEAN_LISTING_SQL),
+])
+def test_matches_duckdb(spark, sf01, job, sql):
+    assert same_rows(job(spark, sf01), sf01, sql) == []

@@ -56,3 +56,12 @@ def announce_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.account_id_collisions(L.shard_files(_cleaned(spark, data_dir)))
+
+
+#: DuckDB statement of clean_listing over a view named ``object_listing``.
+CLEAN_LISTING_SQL = """
+SELECT object_name,
+       CASE WHEN starts_with(object_name, 'data/') THEN substr(object_name, 6)
+            ELSE object_name END AS name
+FROM object_listing WHERE NOT ends_with(object_name, '/')
+"""

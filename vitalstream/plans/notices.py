@@ -58,3 +58,9 @@ def repeated_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.min("publish_time").alias("first_publish"),
                  F.max("publish_time").alias("last_publish"))
             .where(F.col("n_notices") >= 2))
+
+
+#: DuckDB statement of redelivered_messages over a view named ``notices``.
+REDELIVERED_MESSAGES_SQL = """
+SELECT msg_id, count(*) AS copies FROM notices GROUP BY msg_id HAVING count(*) > 1
+"""

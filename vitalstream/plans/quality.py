@@ -36,3 +36,15 @@ def unlisted_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.unlisted_objects(NT.parse_notifications(tables.notices(spark, data_dir)),
                               tables.reading_lines(spark, data_dir),
                               tables.object_listing(spark, data_dir))
+
+
+#: DuckDB statement of repeated_lines over a view named ``reading_lines``.
+REPEATED_LINES_SQL = """
+SELECT object_name, line, count(*) AS copies, min(line_no) AS first_line_no
+FROM reading_lines GROUP BY object_name, line HAVING count(*) >= 2
+"""
+
+#: DuckDB statement of the n_lines column of object_line_counts.
+OBJECT_LINE_TOTALS_SQL = """
+SELECT object_name, count(*) AS n_lines FROM reading_lines GROUP BY object_name
+"""
