@@ -21,7 +21,7 @@ stays inside the JVM:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _JSON_WS = " \t\r\n"
@@ -110,3 +110,14 @@ def text_of_string_or_number(v: Column) -> Column:
     kind = variant_kind(v)
     return F.when(is_string_kind(kind), as_string(v)) \
         .when(is_numeric_kind(kind), F.to_json(v))
+
+
+def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Adds ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    The value is produced by a one-element generator.  Spark pushes filters
+    through projections by copying the projected expression into the
+    filter, which would parse every line again for each condition on a
+    derived field; filters on a generator's output stay above it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))

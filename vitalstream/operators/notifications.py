@@ -58,8 +58,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Input columns: msg_id, publish_time and ``payload`` (binary).
     """
     text = F.col("payload").cast("string")
-    parsed = messages.select("*", F.is_valid_utf8(text).alias("_utf8"),
-                             jf.single_object_members(text, _MEMBERS).alias("_p"))
+    parsed = jf.with_parsed(messages.withColumn("_utf8", F.is_valid_utf8(text)),
+                            jf.single_object_members(text, _MEMBERS), "_p")
     ok = F.coalesce(F.col("_p.ok"), F.lit(False))
     acc, etime, bucket, folder, fname = (F.col(f"_p.m.{m}") for m in _MEMBERS)
 

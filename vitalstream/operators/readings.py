@@ -26,11 +26,13 @@ _MEMBERS = ["account", "time", "steps_count", "glucose_level"]
 def _classified(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds the typed fields of each line and its reject reason (or null).
 
-    The parse is projected once; the fields and the reason are derived from
-    it.  The reason is worked out in detail only for lines that fail.
+    Two single-evaluation steps (see ``json_fields.with_parsed``): the parse,
+    then the typed fields with a validity flag.  Conditions and outputs then
+    refer to those columns, so no line is parsed or typed twice, and the
+    reason is worked out in detail only for lines that fail.
     """
     line = F.col(line_col)
-    parsed = lines.select("*", jf.single_object_members(line, _MEMBERS).alias("_p"))
+    parsed = jf.with_parsed(lines, jf.single_object_members(line, _MEMBERS), "_p")
     ok = F.coalesce(F.col("_p.ok"), F.lit(False))
     acc, tim, stp, glu = (F.col(f"_p.m.{m}") for m in _MEMBERS)
 
@@ -40,20 +42,23 @@ def _classified(lines: DataFrame, line_col: str = "line") -> DataFrame:
                            config.MAX_EPOCH_SECONDS - 1e-6)
     steps = F.when(jf.is_integer_kind(jf.variant_kind(stp)), jf.as_bigint(stp))
     glucose = F.when(jf.is_numeric_kind(jf.variant_kind(glu)), jf.as_double(glu))
-    valid = (ok & account.isNotNull() & F.coalesce(time_ok, F.lit(False))
-             & steps.isNotNull() & glucose.isNotNull())
+    typed = jf.with_parsed(parsed, F.struct(
+        account.alias("account"), time.alias("time"), steps.alias("steps_count"),
+        glucose.alias("glucose_level"),
+        (ok & F.coalesce(time_ok, F.lit(False))).alias("ok")), "_t")
+
+    valid = (F.col("_t.ok") & F.col("_t.account").isNotNull()
+             & F.col("_t.steps_count").isNotNull() & F.col("_t.glucose_level").isNotNull())
     reason = (F.when(valid, F.lit(None).cast("string"))
               .when(jf.strip_json_ws(line) == "", F.lit("blank"))
               .when(~jf.is_json_value(line), F.lit("not_json"))
               .when(~jf.is_object_text(line), F.lit("not_object"))
               .otherwise(F.lit("bad_field")))
-    return parsed.select(
+    return typed.select(
         *lines.columns,
         reason.alias("_reason"),
-        F.when(valid, account).alias("account"),
-        F.when(valid, time).alias("time"),
-        F.when(valid, steps).alias("steps_count"),
-        F.when(valid, glucose).alias("glucose_level"),
+        *[F.when(valid, F.col(f"_t.{c}")).alias(c)
+          for c in ("account", "time", "steps_count", "glucose_level")],
     )
 
 
@@ -62,6 +67,22 @@ def event_time(time: Column) -> Column:
     return F.timestamp_seconds(time)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer splits than cores.
+
+    Decoding costs far more than moving a line, so a small input read in
+    one or two splits is dealt round-robin over the default parallelism.
+    Large inputs already have many splits and are left alone, so no large
+    input is ever shuffled here.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every input row with its reading fields and a ``reason`` column.
 
@@ -69,7 +90,7 @@ def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     should persist this frame once and split it, so each line is parsed a
     single time.
     """
-    out = _classified(lines, line_col)
+    out = _classified(spread_small_input(lines), line_col)
     return (out.withColumn("ts", F.when(F.col("_reason").isNull(),
                                         event_time(F.col("time"))))
             .withColumnRenamed("_reason", "reason"))
