@@ -22,8 +22,8 @@ def test_stream_equals_batch_and_restart_repeats_nothing(spark, sf001, scratch):
     ingest, feeds = IG.IngestPaths(f"{scratch}/ingest"), FD.FeedPaths(f"{scratch}/feeds")
     IG.run_ingest(spark, sf001, ingest)
     delivered = _batch_delivered(spark, sf001)
-    landed = IG.landed(spark, ingest)
-    assert landed.exceptAll(delivered.select(*landed.columns)).count() == 0
+    landed = IG.landed(spark, ingest).where("stage = 'line'").select(*delivered.columns)
+    assert landed.exceptAll(delivered).count() == 0
     assert delivered.count() == landed.count()
 
     FD.run_feeds(spark, ingest, feeds, which=("steps", "advice"))
@@ -34,9 +34,10 @@ def test_stream_equals_batch_and_restart_repeats_nothing(spark, sf001, scratch):
     n_steps, n_advice = steps.count(), FD.published(spark, feeds, "advice").count()
 
     # A restart over the same checkpoints adds nothing.
+    n_landed = IG.landed(spark, ingest).count()
     IG.run_ingest(spark, sf001, ingest)
     FD.run_feeds(spark, ingest, feeds, which=("steps", "advice"))
-    assert IG.landed(spark, ingest).count() == delivered.count()
+    assert IG.landed(spark, ingest).count() == n_landed
     assert FD.published(spark, feeds, "steps").count() == n_steps
     assert FD.published(spark, feeds, "advice").count() == n_advice
 
@@ -46,9 +47,13 @@ def test_quarantine_outputs(spark, sf001, scratch):
     IG.run_ingest(spark, sf001, ingest)
     notices = spark.read.parquet(f"{sf001}/notices.parquet")
     lines = spark.read.parquet(f"{sf001}/reading_lines.parquet")
-    assert IG.rejected_notices(spark, ingest).count() == N.notice_rejects(notices).count()
-    assert IG.missing_objects(spark, ingest).count() == \
-        N.missing_objects(N.parse_notifications(notices), lines).count()
+    got = {(r.msg_id, r.reason) for r in IG.rejected_notices(spark, ingest).collect()}
+    assert got == {(r.msg_id, r.reason) for r in N.notice_rejects(notices).collect()}
+    got = {(r.msg_id, r.object_name) for r in IG.missing_objects(spark, ingest).collect()}
+    expected = N.missing_objects(N.parse_notifications(notices), lines)
+    assert got == {(r.msg_id, r.object_name) for r in expected.collect()}
+    rejected = IG.rejected_lines(spark, ingest)
+    assert rejected.where("line IS NULL OR reason IS NULL").count() == 0
 
 
 T0 = 1704067200
@@ -59,7 +64,7 @@ def _late_case(spark, scratch, delay):
     batches = [[(10, 1, 100.0), (400, 2, 110.0)], [(410, 4, 120.0)],
                [(20, 8, 200.0), (310, 16, 130.0)]]
     for i, rows in enumerate(batches):
-        data = [(None, None, "o", j, None, None, "A",
+        data = [("line", None, None, None, "o", j, None, None, None, "A",
                  dt.datetime.fromtimestamp(T0 + t, dt.timezone.utc).replace(tzinfo=None), s, g)
                 for j, (t, s, g) in enumerate(rows)]
         spark.createDataFrame(data, IG.DELIVERED).coalesce(1).write.mode("append") \

@@ -79,9 +79,10 @@ def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     The delivery is the ingest's own decoding, run as a batch over the tables.
     """
     from ..operators import notifications as NT
-    valid = NT.parse_notifications(tables.notices(spark, data_dir))
-    delivered = IG.deliver(valid, tables.reading_lines(spark, data_dir))
-    return Q.late_readings(delivered.where(F.col("reason").isNull()))
+    landed = IG.land(NT.distinct_messages(tables.notices(spark, data_dir)),
+                     tables.reading_lines(spark, data_dir))
+    return Q.late_readings(landed.where((F.col("stage") == "line")
+                                        & F.col("reason").isNull()))
 
 
 def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
