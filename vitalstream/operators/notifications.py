@@ -100,15 +100,29 @@ NOTIFICATION_COLUMNS = ("msg_id", "publish_time", "account_id", "event_time",
                         "event_ts", "bucket_name", "folder_name", "file_name")
 
 
+def decode_distinct(notices: DataFrame) -> DataFrame:
+    """Decoded messages, one row per ``msg_id``.
+
+    Copies of a message are identical rows, so each row is decoded where it
+    is read and only then deduplicated: the shuffle carries the decoded
+    fields, and a payload only for rejected messages, instead of every raw
+    payload with all its extra fields.
+    """
+    decoded = decode_messages(notices)
+    slim = decoded.withColumn(
+        "payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    return slim.dropDuplicates(["msg_id"])
+
+
 def parse_notifications(notices: DataFrame) -> DataFrame:
     """Valid notifications, one per distinct message."""
-    decoded = decode_messages(distinct_messages(notices))
+    decoded = decode_distinct(notices)
     return decoded.where(F.col("reason").isNull()).select(*NOTIFICATION_COLUMNS)
 
 
 def notice_rejects(notices: DataFrame) -> DataFrame:
     """Rejected messages, one per distinct ``msg_id``, with the first failed rule."""
-    decoded = decode_messages(distinct_messages(notices))
+    decoded = decode_distinct(notices)
     return decoded.where(F.col("reason").isNotNull()).select("msg_id", "reason",
                                                              "payload")
 

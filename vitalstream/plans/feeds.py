@@ -79,10 +79,9 @@ def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     The delivery is the ingest's own decoding, run as a batch over the tables.
     """
     from ..operators import notifications as NT
-    landed = IG.land(NT.distinct_messages(tables.notices(spark, data_dir)),
-                     tables.reading_lines(spark, data_dir))
-    return Q.late_readings(landed.where((F.col("stage") == "line")
-                                        & F.col("reason").isNull()))
+    valid = NT.parse_notifications(tables.notices(spark, data_dir))
+    delivered = IG.deliver(valid, tables.reading_lines(spark, data_dir))
+    return Q.late_readings(delivered.where(F.col("reason").isNull()))
 
 
 def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +118,6 @@ def ingest_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import readings as R
     notices = tables.notices(spark, data_dir)
     lines = tables.reading_lines(spark, data_dir)
-    decoded = NT.decode_messages(NT.distinct_messages(notices))
+    decoded = NT.decode_distinct(notices)
     valid = decoded.where(F.col("reason").isNull()).select(*NT.NOTIFICATION_COLUMNS)
     return Q.rejects_report(decoded, NT.missing_objects(valid, lines), R.decode_lines(lines))

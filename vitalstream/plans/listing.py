@@ -51,7 +51,21 @@ def build_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def announce_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.announce_files(tables.object_listing(spark, data_dir), as_of_instants(spark))
+    """Announce the fresh files at every instant and publish their messages.
+
+    The notification rows are written once to an outbox table; the
+    notification sink receives each payload from it through a
+    checkpointed stream, and the rows are returned from the outbox.
+    """
+    from ..session import new_run_folder
+    from ..streaming import sinks as SK
+    root = new_run_folder(spark, "announce")
+    rows = L.announce_files(tables.object_listing(spark, data_dir), as_of_instants(spark))
+    rows.write.mode("append").parquet(f"{root}/outbox")
+    outbox = spark.read.parquet(f"{root}/outbox")
+    SK.deliver_outbox(spark, f"{root}/outbox", outbox.schema, "payload",
+                      f"{root}/sink", f"{root}/checkpoint")
+    return outbox
 
 
 def account_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
