@@ -115,9 +115,13 @@ def text_of_string_or_number(v: Column) -> Column:
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
     """Adds ``parsed`` as column ``name``, evaluated exactly once per row.
 
-    The value is produced by a one-element generator.  Spark pushes filters
-    through projections by copying the projected expression into the
-    filter, which would parse every line again for each condition on a
-    derived field; filters on a generator's output stay above it.
+    The value passes through a one-row ``stack`` generator.  Spark pushes
+    filters through projections by copying the projected expression into
+    the filter, which would parse every line again for each condition on a
+    derived field; filters on a generator's output stay above it, and
+    ``stack`` is compiled with the rest of the stage.
     """
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+    staged = f"{name}__value"
+    return (df.withColumn(staged, parsed)
+            .select(*[F.col(f"`{c}`") for c in df.columns],
+                    F.expr(f"stack(1, `{staged}`)").alias(name)))
