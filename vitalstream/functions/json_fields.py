@@ -25,6 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _JSON_WS = " \t\r\n"
+# An object whose only braces and brackets outside string literals are its
+# own outer pair.
+_FLAT_OBJECT = r'^\{(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+\}\z'
+
 _STRICT = {"allowSingleQuotes": "false"}
 _CORRUPT = "_corrupt"
 
@@ -54,10 +58,13 @@ def single_object_members(text: Column, members: list[str]) -> Column:
     opts = dict(_STRICT, columnNameOfCorruptRecord=_CORRUPT)
     parsed = F.from_json(_wrapped_object(text),
                          f"v struct<{fields}>, {_CORRUPT} string", opts)
-    # Elements are decoded into empty structs, so the object is only scanned.
+    # A flat object (no braces or brackets outside its strings between the
+    # outer pair) cannot be followed by anything; only other texts need the
+    # array-wrapped parse, whose elements are decoded into empty structs.
+    flat = strip_json_ws(text).rlike(_FLAT_OBJECT)
     outer = F.from_json(_wrapped_array(text), "array<struct<>>", _STRICT)
-    ok = (parsed.getField(_CORRUPT).isNull() & parsed.getField("v").isNotNull()
-          & (F.size(outer) == 1))
+    single = F.when(flat, F.lit(True)).otherwise(F.size(outer) == 1)
+    ok = (parsed.getField(_CORRUPT).isNull() & parsed.getField("v").isNotNull() & single)
     return F.struct(ok.alias("ok"), parsed.getField("v").alias("m"))
 
 
