@@ -39,6 +39,14 @@ ODD_LINES = [
     '{"account": "A", "time": 4102444800.5, "steps_count": 1, "glucose_level": 2.0}',
     '{"account": "A", "time": 1e300, "steps_count": 1, "glucose_level": 2.0}',
     '{"account": "A", "time": 01, "steps_count": 1, "glucose_level": 2.0}',
+    '{"m": {"x": [1, {"y": 2}]}, "account": "A", "time": 5, "steps_count": 1, "glucose_level": 2.0}',
+    '{"m": {"x": 1}, "account": "A", "time": 5, "steps_count": 1, "glucose_level": 2.0}}',
+    '{"m": {"x": 1}, "account": "A", "time": 5, "steps_count": 1, "glucose_level": 2.0}, {"b": 1}',
+    '{"m": [1], "account": "A", "time": 5, "steps_count": 1, "glucose_level": 2.0}] [',
+    '{"note": "}{][", "account": "A", "time": 5, "steps_count": 1, "glucose_level": 2.0}',
+    '{"note": "a\\"}{", "account": "A", "time": 5, "steps_count": 1, "glucose_level": 2.0}',
+    '{"account": "A", "time": 5, "steps_count": 1, "glucose_level": 2.0,}',
+    '{"account": "A", "time": 5, "steps_count": 1, "glucose_level": 2.0} // note',
     "null", "[1, 2]", '"text"', "42", "", "   ", "\t\r", "{}",
     '{"account": "A", "time": 1741000000, "steps_count": 1, "glucose_level": 2.0, "note": "' + "é" * 3000 + '"}',
 ]

@@ -35,3 +35,19 @@ def test_store_upsert_replaces_rows(spark, scratch):
     assert got == {"A": "second", "B": "first"}
     SK.upsert_advice(spark, base, store)
     assert SK.read_store(spark, store).count() == 2
+
+
+def test_two_full_runs_leave_one_row_per_key(spark, sf001, scratch):
+    from vitalstream.streaming import feeds as FD
+    from vitalstream.streaming import ingest as IG
+    store = f"{scratch}/store"
+    for run in range(2):
+        ingest = IG.IngestPaths(f"{scratch}/run{run}/ingest")
+        feeds = FD.FeedPaths(f"{scratch}/run{run}/feeds")
+        IG.run_ingest(spark, sf001, ingest)
+        SK.run_advice_store(spark, ingest, feeds, store)
+        rows = SK.read_store(spark, store)
+        n = rows.count()
+        assert rows.select("account", "window_end").distinct().count() == n
+    published = rows.count()
+    assert published > 0

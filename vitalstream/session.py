@@ -1,9 +1,10 @@
 """Where jobs keep checkpoints and intermediate tables.
 
 On a cluster the shared folder named by ``spark.checkpoint.dir`` holds every
-checkpoint, landed table and sink that a job writes for itself.  When the
-setting is missing (a local session), a private folder is created once and
-recorded in the session so that later jobs reuse it.
+checkpoint, landed table and sink that a job writes for itself, and a job
+refuses to start without it.  In a local session without the setting a
+private folder is created once and recorded in the session so that later
+jobs reuse it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="vitalstream-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
