@@ -21,8 +21,20 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Line texts that an object holds on two or more rows."""
-    return (lines.groupBy("object_name", "line")
+    """Line texts that an object holds on two or more rows.
+
+    Most lines are unique, so grouping by the full text would shuffle every
+    line.  Lines are first grouped by a 64-bit hash of their text, which
+    moves a few bytes per line; only lines whose (object, hash) repeats are
+    then grouped exactly by text, so a hash collision cannot merge two
+    different lines.
+    """
+    hashed = lines.select("object_name", "line_no", "line",
+                          F.xxhash64("line").alias("_h"))
+    candidates = (hashed.groupBy("object_name", "_h").count()
+                  .where(F.col("count") >= 2).select("object_name", "_h"))
+    return (hashed.join(candidates, ["object_name", "_h"], "left_semi")
+            .groupBy("object_name", "line")
             .agg(F.count("*").alias("copies"), F.min("line_no").alias("first_line_no"))
             .where(F.col("copies") >= 2)
             .select("object_name", "line", "copies", "first_line_no"))
