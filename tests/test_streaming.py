@@ -85,3 +85,30 @@ def test_late_rows_with_no_delay(spark, scratch):
 def test_late_rows_with_delay(spark, scratch):
     got = _late_case(spark, scratch, "300 seconds")
     assert got == {300: (9, 150.0), 600: (22, 132.0), 900: (0, 132.0), 1200: (0, 120.0)}
+
+
+def test_file_backed_bucket_lands_the_same_rows(spark, sf001, scratch):
+    import gzip
+    import os
+    lines = spark.read.parquet(f"{sf001}/reading_lines.parquet")
+    per_object = {}
+    for r in lines.collect():
+        per_object.setdefault(r.object_name, []).append((r.line_no, r.line))
+    for name, rows in per_object.items():
+        path = os.path.join(scratch, "bucket", "vitals-landing-demo", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(gzip.compress("".join(t + "\n" for _, t in sorted(rows)).encode("utf-8")))
+    ingest = IG.IngestPaths(f"{scratch}/ingest")
+    IG.run_ingest(spark, sf001, ingest, files_root=f"{scratch}/bucket")
+    notices = spark.read.parquet(f"{sf001}/notices.parquet")
+    expected = IG.land(N.distinct_messages(notices), lines)
+    cols = expected.columns
+
+    def rows(df):
+        return sorted((tuple(None if r[c] is None else str(r[c]) for c in cols)
+                       for r in df.select(*cols).collect()), key=str)
+
+    got, want = rows(IG.landed(spark, ingest)), rows(expected)
+    assert len(got) == len(want)
+    assert [g for g, w in zip(got, want) if g != w] == []
