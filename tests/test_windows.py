@@ -125,3 +125,19 @@ def test_tumbling_windows_start_on_boundaries(table_readings):
                    | (F.unix_seconds("window_end") - F.unix_seconds("window_start")
                       != F.col("size_seconds")))
     assert bad.count() == 0
+
+
+def test_glucose_excursions(spark):
+    from vitalstream.operators import excursions as X
+    # Made-up vitals rows: a two-window high episode, a gap, a low window.
+    base = dt.datetime(2024, 1, 1)
+    rows = [("A", 0, 200.0, 1), ("A", 1, 190.0, 2), ("A", 2, 120.0, 3), ("A", 3, 185.0, 4),
+            ("A", 5, 60.0, 5), ("B", 0, float("nan"), 6), ("B", 1, 100.0, 7)]
+    df = spark.createDataFrame(
+        [(a, base + dt.timedelta(minutes=5 * i), base + dt.timedelta(minutes=5 * i + 5), g, s)
+         for a, i, g, s in rows],
+        "account string, window_start timestamp, window_end timestamp, avg_glucose double, "
+        "total_steps long")
+    got = sorted((r.account, r.kind, r.n_windows, r.extreme_glucose, r.total_steps)
+                 for r in X.glucose_excursions(df).collect())
+    assert got == [("A", "high", 1, 185.0, 4), ("A", "high", 2, 200.0, 3), ("A", "low", 1, 60.0, 5)]

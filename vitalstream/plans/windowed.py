@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..operators import cogroup as C
+from ..operators import excursions as X
 from ..operators import vitals as V
 from ..operators import windows as W
 from .readings import valid_readings
@@ -55,3 +56,8 @@ def reduce_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.account_vitals(valid_readings(spark, data_dir))
+
+
+def glucose_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of out-of-range mean glucose per account."""
+    return X.glucose_excursions(account_vitals(spark, data_dir))
