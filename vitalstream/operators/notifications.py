@@ -57,9 +57,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     Input columns: msg_id, publish_time and ``payload`` (binary).
     """
+    from .readings import spread_small_input
+    messages = spread_small_input(messages)
     text = F.col("payload").cast("string")
     parsed = jf.with_parsed(messages.withColumn("_utf8", F.is_valid_utf8(text)),
                             jf.single_object_members(text, _MEMBERS), "_p")
+    columns = messages.columns
     ok = F.coalesce(F.col("_p.ok"), F.lit(False))
     acc, etime, bucket, folder, fname = (F.col(f"_p.m.{m}") for m in _MEMBERS)
 
@@ -85,7 +88,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
               .when(event_ts.isNull(), F.lit("bad_time"))
               .otherwise(F.lit("bad_path")))
     return parsed.select(
-        *messages.columns,
+        *columns,
         reason.alias("reason"),
         F.when(valid, account_id).alias("account_id"),
         F.when(valid, event_time).alias("event_time"),
