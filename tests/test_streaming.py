@@ -31,7 +31,16 @@ def test_stream_equals_batch_and_restart_repeats_nothing(spark, sf001, scratch):
         "account", "window_start", "window_end", "total_steps")
     expected = W.steps_10min(delivered.where(F.col("reason").isNull()))
     assert steps.exceptAll(expected).count() == 0 and expected.exceptAll(steps).count() == 0
-    n_steps, n_advice = steps.count(), FD.published(spark, feeds, "advice").count()
+    from vitalstream.operators import vitals as V
+    advice = {(r.account, r.window_end): (r.total_steps, r.avg_glucose)
+              for r in FD.published(spark, feeds, "advice").collect()}
+    batch = {(r.account, r.window_end): (r.total_steps, r.avg_glucose)
+             for r in V.account_vitals(delivered.where(F.col("reason").isNull())).collect()}
+    assert advice.keys() == batch.keys()
+    for k, (steps_total, mean) in batch.items():
+        assert advice[k][0] == steps_total
+        assert abs(advice[k][1] - mean) <= 1e-9 * max(1.0, abs(mean)) or (mean != mean)
+    n_steps, n_advice = steps.count(), len(advice)
 
     # A restart over the same checkpoints adds nothing.
     n_landed = IG.landed(spark, ingest).count()
