@@ -59,3 +59,56 @@ def test_clock_outliers(spark):
            for r in Q.clock_outliers(df).orderBy("line_no").collect()]
     assert got == [("data/records_1_0_1000.gz", 1, 1000, 3601.0),
                    ("data/records_1_0_1000.gz.bak", 3, 1000, 98999.0)]
+
+
+def _valid_notices(spark, data_dir):
+    notices = spark.read.parquet(f"{data_dir}/notices.parquet").collect()
+    seen, valid = set(), []
+    for r in notices:
+        if r.msg_id in seen:
+            continue
+        seen.add(r.msg_id)
+        reason, fields = brute.decode_payload(bytes(r.payload))
+        if reason is None:
+            valid.append((r.msg_id, r.publish_time, fields))
+    return valid
+
+
+def test_object_reports_equal_brute_force(spark, sf001):
+    from vitalstream.operators import notifications as N
+    notices = spark.read.parquet(f"{sf001}/notices.parquet")
+    lines = spark.read.parquet(f"{sf001}/reading_lines.parquet")
+    listing = spark.read.parquet(f"{sf001}/object_listing.parquet")
+    valid = _valid_notices(spark, sf001)
+    n_lines = {}
+    for r in lines.select("object_name").collect():
+        n_lines[r.object_name] = n_lines.get(r.object_name, 0) + 1
+    listed = {r.object_name for r in listing.select("object_name").collect()}
+    named = {f["folder_name"] + "/" + f["file_name"] for _, _, f in valid
+             if f["bucket_name"] == "vitals-landing-demo"}
+    parsed = N.parse_notifications(notices)
+
+    got = {(r.object_name, r.n_lines, r.listed)
+           for r in Q.unannounced_objects(parsed, lines, listing).collect()}
+    assert got == {(o, n, o in listed) for o, n in n_lines.items() if o not in named}
+
+    got = {(r.object_name, r.n_lines, r.announced)
+           for r in Q.unlisted_objects(parsed, lines, listing).collect()}
+    assert got == {(o, n, o in named) for o, n in n_lines.items() if o not in listed}
+
+    got = {r.msg_id for r in N.missing_objects(parsed, lines).collect()}
+    assert got == {m for m, _, f in valid
+                   if f["bucket_name"] != "vitals-landing-demo"
+                   or f["folder_name"] + "/" + f["file_name"] not in n_lines}
+
+
+def test_repeated_announcements_equal_brute_force(spark, sf001):
+    from vitalstream.plans import notices as P
+    valid = _valid_notices(spark, sf001)
+    groups = {}
+    for m, t, f in valid:
+        groups.setdefault((f["bucket_name"], f["folder_name"] + "/" + f["file_name"]), []).append(t)
+    expected = {(b, o, len(ts), min(ts), max(ts)) for (b, o), ts in groups.items() if len(ts) >= 2}
+    got = {(r.bucket_name, r.object_name, r.n_notices, r.first_publish, r.last_publish)
+           for r in P.repeated_announcements(spark, sf001).collect()}
+    assert got == expected
