@@ -12,6 +12,7 @@ from vitalstream.plans import listing, notices, quality
     (notices.redelivered_messages, notices.REDELIVERED_MESSAGES_SQL),
     (quality.repeated_lines, quality.REPEATED_LINES_SQL),
     (quality.object_line_counts, quality.OBJECT_LINE_TOTALS_SQL),
+    (quality.backup_objects, quality.BACKUP_OBJECTS_SQL),
     (listing.clean_listing, listing.CLEAN_LISTING_SQL),
 ])
 def test_matches_duckdb(spark, sf01, job, sql):
