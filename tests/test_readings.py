@@ -111,3 +111,16 @@ def test_rebalance_keeps_the_bag(spark, sf001):
     assert spread.rdd.getNumPartitions() == 1000
     assert spread.exceptAll(readings).count() == 0
     assert readings.exceptAll(spread).count() == 0
+
+
+def test_output_schemas(spark, sf001):
+    from vitalstream import schemas
+    from vitalstream.operators import notifications as N
+    lines = spark.read.parquet(f"{sf001}/reading_lines.parquet")
+    notices = spark.read.parquet(f"{sf001}/notices.parquet")
+
+    def shape(schema):
+        return [(f.name, f.dataType) for f in schema.fields]
+
+    assert shape(R.parse_readings(lines).schema) == shape(schemas.READING)
+    assert shape(N.parse_notifications(notices).schema) == shape(schemas.NOTIFICATION)
