@@ -141,3 +141,17 @@ def test_glucose_excursions(spark):
     got = sorted((r.account, r.kind, r.n_windows, r.extreme_glucose, r.total_steps)
                  for r in X.glucose_excursions(df).collect())
     assert got == [("A", "high", 1, 185.0, 4), ("A", "high", 2, 200.0, 3), ("A", "low", 1, 60.0, 5)]
+
+
+def test_daily_summary_conserves_steps_and_counts(table_readings):
+    days = V.daily_summary(table_readings)
+    total = table_readings.agg(F.sum("steps_count"), F.count("*")).first()
+    got = days.agg(F.sum("total_steps"), F.sum("n_readings")).first()
+    assert tuple(got) == tuple(total)
+    assert days.where(F.unix_seconds("day_start") % 86400 != 0).count() == 0
+
+
+def test_golden_daily_summary(golden):
+    rows = {r.account: (r.n_readings, r.total_steps, r.avg_glucose)
+            for r in V.daily_summary(golden).collect()}
+    assert rows == {"A": (4, 42, 110.0), "B": (2, 40, 105.0)}

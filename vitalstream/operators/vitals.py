@@ -54,3 +54,20 @@ def account_vitals_literal(readings: DataFrame) -> DataFrame:
     glucose = windows.rewindow(windows.glucose_moving_avg(readings), "glucose",
                                "avg_glucose")
     return cogroup.reduce_cogroup(cogroup.cogroup_windows(steps.unionByName(glucose)))
+
+
+def daily_summary(readings: DataFrame) -> DataFrame:
+    """Per account and UTC day: readings, step total and mean glucose.
+
+    Days are epoch-aligned 24-hour windows, so they are UTC days in any
+    session zone.  One partial aggregate per task and day precedes the
+    shuffle, however many readings a hot account has.
+    """
+    day = F.window("ts", "1 day")
+    return (readings.groupBy("account", day.alias("d"))
+            .agg(F.count("*").alias("n_readings"),
+                 F.sum("steps_count").alias("total_steps"),
+                 F.avg("glucose_level").alias("avg_glucose"))
+            .select("account", F.col("d.start").alias("day_start"),
+                    F.col("d.end").alias("day_end"), "n_readings", "total_steps",
+                    "avg_glucose"))

@@ -61,3 +61,8 @@ def account_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
 def glucose_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of out-of-range mean glucose per account."""
     return X.glucose_excursions(account_vitals(spark, data_dir))
+
+
+def vitals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and UTC day: readings, step total and mean glucose."""
+    return V.daily_summary(valid_readings(spark, data_dir))
