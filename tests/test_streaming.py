@@ -121,3 +121,13 @@ def test_file_backed_bucket_lands_the_same_rows(spark, sf001, scratch):
     got, want = rows(IG.landed(spark, ingest)), rows(expected)
     assert len(got) == len(want)
     assert [g for g, w in zip(got, want) if g != w] == []
+
+
+def test_bounded_dedup_state_lands_the_same_rows(spark, sf001, scratch):
+    a, b = IG.IngestPaths(f"{scratch}/a"), IG.IngestPaths(f"{scratch}/b")
+    IG.run_ingest(spark, sf001, a)
+    IG.run_ingest(spark, sf001, b, dedup_horizon="7 days")
+    cols = ["stage", "msg_id", "object_name", "line_no", "reason"]
+    rows_a = sorted((tuple(r) for r in IG.landed(spark, a).select(*cols).collect()), key=str)
+    rows_b = sorted((tuple(r) for r in IG.landed(spark, b).select(*cols).collect()), key=str)
+    assert rows_a == rows_b
