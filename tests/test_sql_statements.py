@@ -14,6 +14,7 @@ from vitalstream.plans import listing, notices, quality
     (quality.object_line_counts, quality.OBJECT_LINE_TOTALS_SQL),
     (quality.backup_objects, quality.BACKUP_OBJECTS_SQL),
     (listing.clean_listing, listing.CLEAN_LISTING_SQL),
+    (listing.filter_shard_files, listing.FILTER_SHARD_FILES_SQL),
 ])
 def test_matches_duckdb(spark, sf01, job, sql):
     assert same_rows(job(spark, sf01), sf01, sql) == []

@@ -79,3 +79,20 @@ SELECT object_name,
             ELSE object_name END AS name
 FROM object_listing WHERE NOT ends_with(object_name, '/')
 """
+
+#: DuckDB statement of filter_shard_files over a view named ``object_listing``.
+FILTER_SHARD_FILES_SQL = r"""
+WITH cleaned AS (
+  SELECT object_name,
+         CASE WHEN starts_with(object_name, 'data/') THEN substr(object_name, 6)
+              ELSE object_name END AS name
+  FROM object_listing WHERE NOT ends_with(object_name, '/')
+), matched AS (
+  SELECT object_name, name,
+         TRY_CAST(regexp_extract(name, '^records_(0|[1-9][0-9]*)_\p{Nd}+_\p{Nd}+\.gz', 1)
+                  AS BIGINT) AS shard
+  FROM cleaned
+  WHERE regexp_matches(name, '^records_(0|[1-9][0-9]*)_\p{Nd}+_\p{Nd}+\.gz')
+)
+SELECT object_name, name, CAST(shard AS INTEGER) AS shard FROM matched WHERE shard < 32
+"""
