@@ -96,3 +96,40 @@ WITH cleaned AS (
 )
 SELECT object_name, name, CAST(shard AS INTEGER) AS shard FROM matched WHERE shard < 32
 """
+
+#: DuckDB statement of derive_account_id over a view named ``object_listing``.
+DERIVE_ACCOUNT_ID_SQL = r"""
+WITH cleaned AS (
+  SELECT object_name,
+         CASE WHEN starts_with(object_name, 'data/') THEN substr(object_name, 6)
+              ELSE object_name END AS name
+  FROM object_listing WHERE NOT ends_with(object_name, '/')
+)
+SELECT object_name,
+       regexp_extract(name, '^records_(\p{Nd}+)_(\p{Nd}+)_(\p{Nd}+)\.gz', 1) AS shard,
+       regexp_extract(name, '^records_(\p{Nd}+)_(\p{Nd}+)_(\p{Nd}+)\.gz', 2) AS "offset",
+       regexp_extract(name, '^records_(\p{Nd}+)_(\p{Nd}+)_(\p{Nd}+)\.gz', 1)
+         || regexp_extract(name, '^records_(\p{Nd}+)_(\p{Nd}+)_(\p{Nd}+)\.gz', 2) AS account_id
+FROM cleaned WHERE regexp_matches(name, '^records_(\p{Nd}+)_(\p{Nd}+)_(\p{Nd}+)\.gz')
+"""
+
+#: DuckDB statement of account_id_collisions over a view named ``object_listing``.
+ACCOUNT_ID_COLLISIONS_SQL = r"""
+WITH cleaned AS (
+  SELECT object_name,
+         CASE WHEN starts_with(object_name, 'data/') THEN substr(object_name, 6)
+              ELSE object_name END AS name
+  FROM object_listing WHERE NOT ends_with(object_name, '/')
+), files AS (
+  SELECT regexp_extract(name, '^records_(\p{Nd}+)_(\p{Nd}+)_(\p{Nd}+)\.gz', 1) AS shard,
+         regexp_extract(name, '^records_(\p{Nd}+)_(\p{Nd}+)_(\p{Nd}+)\.gz', 2) AS "offset"
+  FROM cleaned WHERE regexp_matches(name, '^records_(\p{Nd}+)_(\p{Nd}+)_(\p{Nd}+)\.gz')
+), shards AS (
+  SELECT shard, "offset", shard || "offset" AS account_id FROM files
+  WHERE regexp_matches(shard, '^(0|[1-9][0-9]{0,8})$') AND TRY_CAST(shard AS INTEGER) < 32
+), pairs AS (
+  SELECT account_id, shard, "offset", count(*) AS n_objects FROM shards GROUP BY 1, 2, 3
+)
+SELECT account_id, shard, "offset", count(*) OVER (PARTITION BY account_id) AS n_pairs, n_objects
+FROM pairs QUALIFY count(*) OVER (PARTITION BY account_id) >= 2
+"""
