@@ -5,7 +5,7 @@ rare to frequent; two documents that are similar enough share at least one
 n-gram among the first few of each.  Only those prefixes are joined.  The
 length filter drops pairs whose sets differ too much in size, the positional
 filter those whose rest after the shared n-gram is too short, and the suffix
-filter those whose n-grams fall too differently into 32 ranges.  What remains
+filter those whose n-grams fall too differently into 128 ranges.  What remains
 is verified once per pair on the whole sets.
 
 Only the groups that the links form are returned, so pairs inside a group
@@ -31,7 +31,8 @@ from .words import Words, mix, shingle_sets, slices, sums_per_text, text_bytes
 DENSE = 16
 #: The most frequent n-grams that are counted when ordering; any others rank as rare.
 COUNTED = 1 << 20
-_WINDOW = 3_000_000
+_WINDOW = 1_500_000
+_RANGES = 128
 
 
 def _sets(batches, width: int) -> Iterator[tuple]:
@@ -63,16 +64,19 @@ def _describe(width: int):
             edge = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1], [True]]))
             many = np.diff(edge) >= 4
             none = pa.nulls(int(many.sum()), pa.int64())
-            return pa.record_batch([none, none, none,
+            return pa.record_batch([none, none, none, pa.nulls(len(none), pa.list_(pa.int32())),
                                     pa.array(grams[edge[:-1][many]].view(np.int64)),
                                     pa.array(np.diff(edge)[many])], names=names)
 
-        names = ["id", "n", "key", "gram", "seen"]
+        names = ["id", "n", "key", "ranges", "gram", "seen"]
         for ids, keys, grams, ends in _sets(batches, width):
             n = np.diff(ends)
             none = pa.nulls(len(ids), pa.int64())
-            yield pa.record_batch([ids, pa.array(n), pa.array(keys.view(np.int64)), none, none],
-                                  names=names)
+            ranges = np.repeat(np.arange(len(n)), n) * _RANGES + (grams >> np.uint64(57)).astype(np.int64)
+            counts = np.bincount(ranges, minlength=_RANGES * len(n)).astype(np.int32)
+            starts = pa.array(np.arange(len(n) + 1) * _RANGES, pa.int32())
+            yield pa.record_batch([ids, pa.array(n), pa.array(keys.view(np.int64)),
+                                   pa.ListArray.from_arrays(starts, pa.array(counts)), none, none], names=names)
             held.append(grams[np.repeat(_unseen(seen, keys, n), n)])
             size += len(held[-1])
             if size > _WINDOW:
@@ -210,7 +214,7 @@ def _meet(percent: int):
 
 
 def _marked_sets(width: int, marks):
-    """The sets, with their counts in 32 ranges, of the documents marked in a bitmap."""
+    """The sets of the documents marked in a bitmap."""
     def run(batches):
         marked = np.unpackbits(np.frombuffer(marks.value, np.uint8), bitorder="little").view(bool)
 
@@ -219,15 +223,10 @@ def _marked_sets(width: int, marks):
                 yield batch.filter(pa.array(marked[batch.column(2).to_numpy() - 1]))
 
         for ids, keys, grams, ends in _sets(chosen(), width):
-            ranges = (np.repeat(np.arange(len(ids)), np.diff(ends)) * 32
-                      + (grams >> np.uint64(59)).astype(np.int64))
-            counts = np.bincount(ranges, minlength=32 * len(ids)).astype(np.int32)
             yield pa.record_batch([
                 pa.array(keys.view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, 32 * len(ids) + 1, 32), pa.int32()),
-                                         pa.array(counts)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.view(np.int64)))],
-                names=["key", "ranges", "grams"])
+                names=["key", "grams"])
     return run
 
 
@@ -235,13 +234,25 @@ _MARKS = 1 << 26
 _MARK = f"pmod(xxhash64(id), {_MARKS}) + 1"
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, width: int, percent: int
-              ) -> DataFrame:
+def _sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """The pairs with the table's columns for either side, named with ``_a`` and ``_b``."""
+    for side in "ab":
+        own = table.select(*(F.col(c).alias(f"{c}_{side}") for c in table.columns))
+        pairs = pairs.join(own, F.col(side) == F.col(f"key_{side}"))
+    return pairs
+
+
+def _similar_enough(pairs: DataFrame, texts: DataFrame, classes: DataFrame, width: int, percent: int
+                    ) -> DataFrame:
     """The pairs ``a, b`` of set hashes whose sets are similar enough.
 
-    Only the documents of some pair are read again: a bitmap of 8 MB, whatever
+    The suffix filter comes first and needs only each set's counts per range.
+    The documents of the pairs left are read again: a bitmap of 8 MB, whatever
     the input, marks them; a document marked by chance changes no result.
     """
+    shared = "aggregate(zip_with(ranges_a, ranges_b, (x, y) -> least(x, y)), 0, (x, y) -> x + y)"
+    pairs = written(_sides(pairs, classes.select("key", "n", "ranges"))
+                    .where(f"{100 + percent} * {shared} >= {percent} * (n_a + n_b)").select("a", "b"), "ngram-pairs")
     spark = pairs.sparkSession
     ends = pairs.select("a").unionAll(pairs.select(F.col("b").alias("a"))).distinct()
     blocks = (ends.join(classes, ends.a == classes.key).selectExpr(f"{_MARK} AS mark")
@@ -252,14 +263,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, width: int
         marks[(r.block - 1) * len(r.bits):r.block * len(r.bits)] = np.frombuffer(r.bits, np.uint8)
     sets = texts.where("id IS NOT NULL").selectExpr("id", "text", f"{_MARK} AS mark").mapInArrow(
         _marked_sets(width, spark.sparkContext.broadcast(marks.tobytes())),
-        "key bigint, ranges array<int>, grams array<bigint>")
-    left, right = (sets.select(*(F.col(c).alias(f"{c}_{side}") for c in sets.columns))
-                   for side in "ab")
-    need = f"{percent} * (size(grams_a) + size(grams_b))"
-    return (pairs.join(left, F.col("a") == F.col("key_a")).join(right, F.col("b") == F.col("key_b"))
-            .where(f"""{100 + percent} * aggregate(zip_with(ranges_a, ranges_b, (x, y) -> least(x, y)),
-                                                   0, (x, y) -> x + y) >= {need}
-                       AND {100 + percent} * size(array_intersect(grams_a, grams_b)) >= {need}""")
+        "key bigint, grams array<bigint>")
+    return (_sides(pairs, sets).where(f"""{100 + percent} * size(array_intersect(grams_a, grams_b))
+                                          >= {percent} * (size(grams_a) + size(grams_b))""")
             .select("a", "b").distinct())
 
 
@@ -293,12 +299,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     found = written(texts.mapInArrow(
-        _describe(width), "id bigint, n bigint, key bigint, gram bigint, seen bigint"), "ngram-sets")
+        _describe(width), "id bigint, n bigint, key bigint, ranges array<int>, gram bigint, seen bigint"), "ngram-sets")
     sets = found.where("gram IS NULL").select("id", "n", "key")
     counts = (found.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("seen").alias("seen"))
               .where(F.col("seen") > 2 * DENSE))
     frequent = spark.sparkContext.broadcast(_frequent(counts))
     classes = sets.where("n > 0 AND id IS NOT NULL").groupBy("key").agg(F.min("id").alias("id"))
+    described = written(found.where("gram IS NULL").select("id", "key", "n", "ranges").join(classes, ["id", "key"])
+                        .dropDuplicates(["id", "key"]), "ngram-classes")
     total = sets.agg(F.sum("n")).first()[0] or 0
     parts = 1 + total * (100 - percent) // 100 // 1_500_000
     met = written(
@@ -318,7 +326,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = met.where("b IS NOT NULL").select("a", "b").unionAll(first)
     pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                     "ngram-pairs")
-    links = written(_verified(pairs, texts, classes, width, percent), "ngram-links")
+    links = written(_similar_enough(pairs, texts, described, width, percent), "ngram-links")
 
     groups = components(links)
     placed = written(shared.join(groups, shared.a == groups.id, "left").select(
@@ -331,7 +339,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rest = (placed.join(outside, "gram").where(f"own <> other AND {close}")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
-    more = _verified(written(rest, "ngram-rest"), texts, classes, width, percent)
+    more = _similar_enough(written(rest, "ngram-rest"), texts, described, width, percent)
     groups = components(links.unionAll(more))
     named = classes.join(groups, classes.key == groups.id, "left").select(
         "key", classes.id, F.coalesce("component", "key").alias("component"))
