@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,32 +40,48 @@ class Encoder:
         self.parts_marks = marked == one + mark + two + dots
         self.any_case = lower == two
         self.known: dict[str, bytes] = {"": b""}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closes = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        if suffix:
+            self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters alone, encoded as one text and cut at the tokens that end a word."""
+        ids = self._ids([" ".join(words)])[0]
+        ends = (np.flatnonzero(self.closes[np.frombuffer(ids, "<u4")]) + 1) * 4
+        if len(ends) != len(words):
+            return self._ids(words)
+        ends = ends.tolist()
+        return [ids[a:b] for a, b in zip([0] + ends, ends)]
+
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words, each as its core and its closing punctuation."""
-        known, parts = self.known, {}
+        known, parts, new = self.known, [], set()
         for word in words:
             core = word.rstrip(_MARKS) if self.parts_marks else word
-            if not core or not core[-1].isalnum() or any(s in word for s in self.special):
+            if not core or not core[-1].isalnum():
                 core = word
             tail = word[len(core):]
-            if self.any_case and core.isascii() and core is not word:
+            if self.any_case and core.isascii() and core.isalpha():
                 core = core.lower()
-            elif self.any_case and word.isascii() and word.isalpha():
-                core = word.lower()
-            parts[word] = core, tail
-        new = list({p for pair in parts.values() for p in pair}.difference(known))
-        known.update(zip(new, self._ids(new)))
-        for word, (core, tail) in parts.items():
+            new.add(core)
+            new.add(tail)
+            parts.append((word, core, tail))
+        new = new.difference(known)
+        plain = [p for p in new if p.isalpha()]
+        known.update(zip(plain, self._word_ids(plain)))
+        other = [p for p in new if not p.isalpha()]
+        known.update(zip(other, self._ids(other)))
+        for word, core, tail in parts:
             known[word] = known[core] + known[tail]
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
+        if not self.by_word or any(s in text for s in self.special):
             return self._ids([text])[0]
         words = text.replace("\n", " ").split(" ")
         new = set(words).difference(self.known)

@@ -1,11 +1,12 @@
 """Link near-identical vectors with an inverted file of product-quantised residuals.
 
-A coarse quantiser assigns each vector to an inverted list of its label; the
-residual is stored as one code per subspace.  A query goes to every list
-that can hold a vector similar enough to it, which the distance to the
-bisector between two centroids decides, so no link is missed.  There a table
-of subspace distances bounds the distance to each code from below; what
-passes is compared by the exact cosine in double precision.
+A coarse quantiser assigns each vector to an inverted list; the residual is
+stored as one code per subspace.  A query goes to the nearest lists, except
+those whose vectors are all too far, as the bisector between two centroids
+tells.  There a table of subspace distances bounds the distance to each code
+from below; what passes is compared by the exact cosine in double precision.
+The number of lists grows with the input, so a query meets about as many
+entries at any size.
 
 Lists are cut into blocks of bounded size, and every pair of blocks is a
 task of its own, so one crowded list does not end in one task.  Equal
@@ -66,13 +67,15 @@ class Quantiser:
         stored = np.concatenate([book[codes[:, m]] for m, book in enumerate(self.books)], axis=1)
         return np.linalg.norm(vectors - self.centroids[lists] - stored, axis=1)
 
-    def probes(self, vectors: np.ndarray, reach: float) -> np.ndarray:
-        """Which lists can hold a vector within ``reach``: those whose bisector is no farther."""
+    def probes(self, vectors: np.ndarray, reach: float, most: int) -> np.ndarray:
+        """The ``most`` nearest lists of each vector, if they can hold one within ``reach``."""
         squares = ((self.centroids ** 2).sum(axis=1) - 2 * vectors @ self.centroids.T
                    + (vectors ** 2).sum(axis=1)[:, None])
         own = squares.argmin(axis=1)
         apart = np.linalg.norm(self.centroids[own][:, None] - self.centroids[None], axis=2)
-        return squares - squares[np.arange(len(own)), own][:, None] <= 2 * (reach + 1e-6) * apart
+        last = min(most, squares.shape[1]) - 1
+        near = squares <= np.partition(squares, last, axis=1)[:, [last]]
+        return near & (squares - squares[np.arange(len(own)), own][:, None] <= 2 * (reach + 1e-6) * apart)
 
     def distances(self, queries: np.ndarray, centroid: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Squared distances from queries to codes, summed from one table per subspace."""
@@ -104,7 +107,7 @@ def _unit(batches):
                               names=["id", "label", "unit"])
 
 
-def _assign(model, reach: float, query: bool):
+def _assign(model, reach: float, probes: int):
     def run(batches):
         own = pickle.loads(model.value)
         for batch in batches:
@@ -113,8 +116,8 @@ def _assign(model, reach: float, query: bool):
             vectors = _matrix(batch.column(2))
             for lo in range(0, len(vectors), BLOCK):
                 some, part = vectors[lo:lo + BLOCK], batch.slice(lo, BLOCK)
-                if query:
-                    at, lists = np.nonzero(own.probes(some, reach))
+                if probes:
+                    at, lists = np.nonzero(own.probes(some, reach, probes))
                 else:
                     at, lists = np.arange(len(some)), _nearest(some, own.centroids)
                 part = part.take(pa.array(at))
@@ -134,9 +137,12 @@ def _compare(model, cosine: float, reach: float):
             codes = own.encode(stored, lists)
             limits = reach + own.errors(stored, lists, codes) + 1e-4
             asked, asking = _matrix(queries["unit"]), queries["id"].to_numpy()
+            label, asked_label = entries["label"].to_numpy(), queries["label"].to_numpy()
             for lo in range(0, len(asked), 256):
                 some = asked[lo:lo + 256]
                 q, e = np.nonzero(own.distances(some, own.centroids[lists[0]], codes) <= (limits ** 2).astype(np.float32))
+                same = asked_label[lo + q] == label[e]
+                q, e = q[same], e[same]
                 close = np.einsum("ij,ij->i", some[q], stored[e]) >= cosine
                 q, e = q[close], e[close]
                 if len(q):
@@ -154,14 +160,15 @@ def _compare(model, cosine: float, reach: float):
 
 
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                    label_col: str = "label", cosine: float = 0.93, lists: int = 64, subspaces: int = 16,
-                    sample: int = 20_000) -> DataFrame:
+                    label_col: str = "label", cosine: float = 0.93, probes: int = 12, subspaces: int = 16,
+                    sample: int = 40_000) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``cosine``.
 
     Returns ``id_col, n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id reachable) and ``kept`` (whether the
     row is its component's first), one row per input row.  The quantiser is
-    fitted on about ``sample`` vectors; all are indexed.  Vectors that are
+    fitted on about ``sample`` vectors; all are indexed, in a list for each
+    hundred vectors, up to one for each 20 of the sample.  Vectors that are
     null, empty, zero or hold null or non-finite numbers, and rows without
     label, link with nothing.  Vectors of one label must have one length.
     """
@@ -178,22 +185,21 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     chosen = same.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, sample / total)).select("unit")
     points = [np.frombuffer(r.unit, np.float64) for r in chosen.collect()] or [np.frombuffer(same.first().unit, np.float64)]
-    model = shipped(spark, Quantiser.fit(np.stack(points), lists, subspaces))
+    model = shipped(spark, Quantiser.fit(np.stack(points), 1 + min(total // 100, len(points) // 20), subspaces))
 
     schema = "id bigint, label bigint, unit binary, n bigint, list int"
-    entries = same.mapInArrow(_assign(model, reach, False), schema)
-    queries = same.mapInArrow(_assign(model, reach, True), schema)
-    key = ["label", "list"]
-    sizes = (entries.groupBy(*key).count().withColumnRenamed("count", "entries")
-             .join(queries.groupBy(*key).count().withColumnRenamed("count", "queries"), key)
-             .select(*key, F.ceil(F.col("entries") / BLOCK).alias("e"), F.ceil(F.col("queries") / (4 * BLOCK)).alias("q")))
+    entries = same.mapInArrow(_assign(model, reach, 0), schema)
+    queries = same.mapInArrow(_assign(model, reach, probes), schema)
+    sizes = (entries.groupBy("list").count().withColumnRenamed("count", "entries")
+             .join(queries.groupBy("list").count().withColumnRenamed("count", "queries"), "list")
+             .select("list", F.ceil(F.col("entries") / BLOCK).alias("e"), F.ceil(F.col("queries") / (4 * BLOCK)).alias("q")))
     sizes = written(sizes, "vector-lists")
     block = F.pmod(F.xxhash64("id"), F.col("e")).alias("eb"), F.pmod(F.xxhash64("id"), F.col("q")).alias("qb")
-    entries = entries.join(sizes, key).select("id", "unit", "n", *key, block[0],
+    entries = entries.join(sizes, "list").select("id", "label", "unit", "n", "list", block[0],
                                               F.explode(F.sequence(F.lit(0), F.col("q") - 1)).alias("qb"))
-    queries = queries.join(sizes, key).select("id", "unit", *key, F.explode(F.sequence(F.lit(0), F.col("e") - 1)).alias("eb"),
+    queries = queries.join(sizes, "list").select("id", "label", "unit", "list", F.explode(F.sequence(F.lit(0), F.col("e") - 1)).alias("eb"),
                                               block[1])
-    by = [*key, "eb", "qb"]
+    by = ["list", "eb", "qb"]
     found = written(entries.groupBy(*by).cogroup(queries.groupBy(*by)).applyInArrow(
         _compare(model, cosine, reach), "a bigint, b bigint, n bigint"), "vector-links")
     groups = components(found.select("a", "b"))
