@@ -28,12 +28,12 @@ def test_store_upsert_replaces_rows(spark, scratch):
     ).select("account", F.col("window_start").cast("timestamp").alias("window_start"),
              F.col("window_end").cast("timestamp").alias("window_end"),
              "total_steps", "avg_glucose", "recommendation")
-    SK.upsert_advice(spark, base, store)
-    SK.upsert_advice(spark, base.where("account = 'A'").withColumn("recommendation", F.lit("second")),
+    SK.upsert_advice(base, store)
+    SK.upsert_advice(base.where("account = 'A'").withColumn("recommendation", F.lit("second")),
                      store)
     got = {r.account: r.recommendation for r in SK.read_store(spark, store).collect()}
     assert got == {"A": "second", "B": "first"}
-    SK.upsert_advice(spark, base, store)
+    SK.upsert_advice(base, store)
     assert SK.read_store(spark, store).count() == 2
 
 

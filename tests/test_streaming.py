@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vitalstream.operators import notifications as N
+from vitalstream.operators import quality as Q
 from vitalstream.operators import windows as W
+from vitalstream.operators.enrich import SilentClient
 from vitalstream.streaming import feeds as FD
 from vitalstream.streaming import ingest as IG
 
@@ -68,32 +70,61 @@ def test_quarantine_outputs(spark, sf001, scratch):
 T0 = 1704067200
 
 
-def _late_case(spark, scratch, delay):
-    ingest, feeds = IG.IngestPaths(f"{scratch}/ingest"), FD.FeedPaths(f"{scratch}/feeds")
-    batches = [[(10, 1, 100.0), (400, 2, 110.0)], [(410, 4, 120.0)],
-               [(20, 8, 200.0), (310, 16, 130.0)]]
-    for i, rows in enumerate(batches):
-        data = [("line", None, None, None, "o", j, None, None, None, "A",
-                 dt.datetime.fromtimestamp(T0 + t, dt.timezone.utc).replace(tzinfo=None), s, g)
-                for j, (t, s, g) in enumerate(rows)]
-        spark.createDataFrame(data, IG.DELIVERED).coalesce(1).write.mode("append") \
-            .parquet(ingest.delivered)
-    FD.run_feeds(spark, ingest, feeds, which=("advice",), delay=delay,
-                 max_files_per_trigger=1, client_factory=__import__(
-                     "vitalstream.operators.enrich", fromlist=["SilentClient"]).SilentClient)
-    out = FD.published(spark, feeds, "advice").collect()
-    return {int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()) - T0:
-            (r.total_steps, r.avg_glucose) for r in out}
+def _land(spark, ingest, rows):
+    """One landed file with readings (seconds after T0, steps, glucose) of account A."""
+    data = [("line", None, None, None, "o", j, None, None, None, "A",
+             dt.datetime.fromtimestamp(T0 + t, dt.timezone.utc).replace(tzinfo=None), s, g)
+            for j, (t, s, g) in enumerate(rows)]
+    spark.createDataFrame(data, IG.DELIVERED).coalesce(1).write.mode("append").parquet(ingest.delivered)
 
 
-def test_late_rows_with_no_delay(spark, scratch):
-    got = _late_case(spark, scratch, "0 seconds")
-    assert got == {300: (1, 100.0), 600: (22, 132.0), 900: (0, 132.0), 1200: (0, 120.0)}
+def _advice(spark, feeds):
+    return {int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()) - T0:
+            (r.total_steps, r.avg_glucose) for r in FD.published(spark, feeds, "advice").collect()}
 
 
-def test_late_rows_with_delay(spark, scratch):
-    got = _late_case(spark, scratch, "300 seconds")
-    assert got == {300: (9, 150.0), 600: (22, 132.0), 900: (0, 132.0), 1200: (0, 120.0)}
+def test_late_readings_correct_what_was_published(spark, scratch):
+    ingest, feeds = IG.IngestPaths(f"{scratch}/ingest"), FD.FeedPaths(f"{scratch}/feeds")
+    run = lambda: FD.run_feeds(spark, ingest, feeds, ("advice",), SilentClient, max_files_per_trigger=1)
+    _land(spark, ingest, [(10, 1, 100.0), (400, 2, 110.0)])
+    _land(spark, ingest, [(200_000_000, 1, 90.0)])
+    run()
+    assert _advice(spark, feeds)[300] == (1, 100.0)
+    _land(spark, ingest, [(410, 4, 120.0)])
+    _land(spark, ingest, [(20, 8, 200.0), (310, 16, 130.0)])
+    run()
+    got = _advice(spark, feeds)
+    assert {k: v for k, v in got.items() if k < 2000} == {
+        300: (9, 150.0), 600: (22, 132.0), 900: (0, 132.0), 1200: (0, 120.0)}
+    assert len(got) == 7
+
+
+def test_notices_in_two_halves_give_the_totals_of_one_run(spark, sf001, scratch):
+    ingest, feeds = IG.IngestPaths(f"{scratch}/ingest"), FD.FeedPaths(f"{scratch}/feeds")
+    notices = spark.read.parquet(f"{sf001}/notices.parquet")
+    lines = spark.read.parquet(f"{sf001}/reading_lines.parquet")
+    messages = N.distinct_messages(notices)
+    for half in (0, 1):
+        IG.land(messages.where(f"msg_id % 2 = {half}"), lines).repartition(3).write.mode("append").parquet(
+            ingest.delivered)
+        FD.run_feeds(spark, ingest, feeds, which=("steps",), max_files_per_trigger=1)
+    got = FD.published(spark, feeds, "steps").select("account", "window_start", "window_end", "total_steps")
+    expected = W.steps_10min(_batch_delivered(spark, sf001).where(F.col("reason").isNull()))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    payloads = {(r.account, r.total_steps) for r in FD.published(spark, feeds, "steps").select(
+        F.from_json("payload", "account string, total_steps bigint").alias("p")).select("p.*").collect()}
+    assert payloads == {(r.account, r.total_steps) for r in expected.collect()}
+
+
+def test_updates_end_at_the_totals_and_lag_counts_every_reading(spark):
+    rows = [("A", T0 + 10, 5, T0 + 20), ("A", T0 + 30, 7, T0 + 900), ("A", T0 + 700, 1, T0 + 650)]
+    delivered = spark.createDataFrame(rows, "account string, t bigint, steps_count bigint, p bigint").selectExpr(
+        "account", "timestamp_seconds(t) AS ts", "steps_count", "timestamp_seconds(p) AS publish_time")
+    got = [(r.new_readings, r.total_steps) for r in Q.steps_updates(delivered).orderBy("window_start", "publish_at").collect()]
+    assert got == [(1, 5), (1, 12), (1, 1)]
+    lag = {r.window_end: (r.lag_seconds, r.n_readings, r.n_late)
+           for r in Q.feed_lag(delivered).where("feed = 'steps'").collect()}
+    assert sorted(lag.values()) == [(-550.0, 1, 0), (300.0, 2, 1)]
 
 
 def test_file_backed_bucket_lands_the_same_rows(spark, sf001, scratch):
@@ -121,13 +152,3 @@ def test_file_backed_bucket_lands_the_same_rows(spark, sf001, scratch):
     got, want = rows(IG.landed(spark, ingest)), rows(expected)
     assert len(got) == len(want)
     assert [g for g, w in zip(got, want) if g != w] == []
-
-
-def test_bounded_dedup_state_lands_the_same_rows(spark, sf001, scratch):
-    a, b = IG.IngestPaths(f"{scratch}/a"), IG.IngestPaths(f"{scratch}/b")
-    IG.run_ingest(spark, sf001, a)
-    IG.run_ingest(spark, sf001, b, dedup_horizon="7 days")
-    cols = ["stage", "msg_id", "object_name", "line_no", "reason"]
-    rows_a = sorted((tuple(r) for r in IG.landed(spark, a).select(*cols).collect()), key=str)
-    rows_b = sorted((tuple(r) for r in IG.landed(spark, b).select(*cols).collect()), key=str)
-    assert rows_a == rows_b

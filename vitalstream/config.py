@@ -18,16 +18,11 @@ ADVICE_SECONDS = 300
 GLUCOSE_WINDOW_SECONDS = 900
 GLUCOSE_SLIDE_SECONDS = 300
 
-#: Event-time lateness allowed before a window is closed.
-WATERMARK_DELAY = "300 seconds"
-
 #: Number of random buckets the readings are spread over by ``rebalance``.
 REBALANCE_BUCKETS = 1000
 
 #: Readings further ahead of their file epoch than this are clock outliers.
 CLOCK_OUTLIER_SECONDS = 3600
 
-#: Times whose instant falls outside years 0001..9999 cannot be represented
-#: by every consumer of the output, so readings carrying them are rejected.
-MIN_EPOCH_SECONDS = -62135596800.0
-MAX_EPOCH_SECONDS = 253402300800.0
+#: The largest distance from 1970, in seconds, that a timestamp can hold.
+MAX_EPOCH_SECONDS = 9.2e12

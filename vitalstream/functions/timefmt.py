@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+# Instants are counted from here: a detour through local time is an hour off when summer time ends.
+def _epoch() -> Column:
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+
+
 def utc_text(ts: Column, pattern: str = ISO_MICROS) -> Column:
     """Format an instant as its UTC wall-clock time."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+    since = F.make_dt_interval(secs=F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000))
+    return F.date_format(_epoch() + since, pattern)
 
 
 def epoch_seconds(ts: Column) -> Column:
@@ -27,5 +32,6 @@ def minute_floor_seconds(ts: Column) -> Column:
 
 def utc_instant(wall_clock: Column) -> Column:
     """The instant of a zone-less wall-clock time (text or TIMESTAMP_NTZ) read as UTC."""
-    ntz = wall_clock.cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+    since = wall_clock.cast("timestamp_ntz") - _epoch()
+    days, hours, minutes, seconds = (F.extract(F.lit(u), since) for u in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return F.timestamp_seconds(days.cast("bigint") * 86400 + hours * 3600 + minutes * 60 + seconds)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import json_fields as jf
-from .readings import spread_small_input
 
 REJECT_REASONS = ("not_utf8", "not_json", "not_object", "bad_field", "bad_time",
                   "bad_path")
@@ -58,7 +57,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     Input columns: msg_id, publish_time and ``payload`` (binary).
     """
-    messages = spread_small_input(messages)
     text = F.col("payload").cast("string")
     parsed = jf.with_parsed(messages.withColumn("_utf8", F.is_valid_utf8(text)),
                             jf.single_object_members(text, _MEMBERS), "_p")

@@ -6,10 +6,11 @@ each large input is aggregated before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions import messages as M
 from ..functions import names as N
 from . import notifications as NT
 from . import readings as R
@@ -90,7 +91,9 @@ def clock_outliers(readings: DataFrame,
     with_epoch = (readings.select("object_name", "line_no", "account", "ts",
                                   N.file_epoch(F.col("object_name")).alias("file_epoch"))
                   .where(F.col("file_epoch").isNotNull()))
-    ahead = (F.unix_micros("ts") - F.col("file_epoch") * F.lit(1_000_000)) / F.lit(1e6)
+    # Decimals, as an epoch may have more digits than a bigint of microseconds holds.
+    ahead = (F.unix_micros("ts").cast("decimal(20,0)")
+             - F.col("file_epoch").cast("decimal(20,0)") * F.lit(1_000_000)).cast("double") / F.lit(1e6)
     return (with_epoch.withColumn("ahead_seconds", ahead)
             .where(F.col("ahead_seconds") > F.lit(float(ahead_seconds))))
 
@@ -142,3 +145,50 @@ def rejects_report(notice_decoded: DataFrame, missing: DataFrame,
     lines = (line_decoded.where(F.col("reason").isNotNull())
              .groupBy(F.lit("line").alias("stage"), "reason").agg(F.count("*").alias("n")))
     return notices.unionByName(absent).unionByName(lines).where(F.col("n") > 0)
+
+
+def feed_lag(delivered: DataFrame) -> DataFrame:
+    """Per feed, account and window: when the last message with one of its readings came.
+
+    ``delivered`` holds account, ts and publish_time of each delivered
+    reading.  A reading belongs to one window of the steps feed and to three
+    of the advice feed, whose glucose mean reaches back 15 minutes.
+    """
+    seconds, steps, step = F.unix_seconds("ts"), config.STEPS_FEED_SECONDS, config.ADVICE_SECONDS
+
+    def window(feed: str, size: int, later: int) -> Column:
+        end = seconds - F.pmod(seconds, F.lit(size)) + size * (1 + later)
+        return F.struct(F.lit(feed).alias("feed"), F.timestamp_seconds(end - size).alias("window_start"),
+                        F.timestamp_seconds(end).alias("window_end"))
+
+    windows = [window("steps", steps, 0)] + [
+        window("advice", step, i) for i in range(config.GLUCOSE_WINDOW_SECONDS // step)]
+    rows = delivered.select("account", "publish_time", F.explode(F.array(*windows)).alias("w"))
+    last = F.max("publish_time")
+    return (rows.groupBy("w.feed", "account", "w.window_start", "w.window_end")
+            .agg(last.alias("last_publish"), F.count("*").alias("n_readings"),
+                 F.count(F.when(F.col("publish_time") >= F.col("w.window_end"), 1)).alias("n_late"))
+            .select("feed", "account", "window_start", "window_end", "last_publish",
+                    ((F.unix_micros("last_publish") - F.unix_micros("window_end")) / F.lit(1e6)).alias("lag_seconds"),
+                    "n_readings", "n_late"))
+
+
+def steps_updates(delivered: DataFrame, every: int = config.STEPS_FEED_SECONDS) -> DataFrame:
+    """Each publication's new totals: the windows whose readings its messages deliver.
+
+    A message belongs to the first multiple of ``every`` seconds after it was
+    published.  Totals include the readings of all earlier publications.
+    """
+    published = F.unix_seconds("publish_time")
+    size = config.STEPS_FEED_SECONDS
+    seconds = F.unix_seconds("ts")
+    new = (delivered.groupBy((published - F.pmod(published, F.lit(every)) + every).alias("at"), "account",
+                             (seconds - F.pmod(seconds, F.lit(size))).alias("start"))
+           .agg(F.count("*").alias("new_readings"), F.sum("steps_count").alias("steps")))
+    so_far = Window.partitionBy("account", "start").orderBy("at")
+    return (new.withColumn("total_steps", F.sum("steps").over(so_far))
+            .select(F.timestamp_seconds("at").alias("publish_at"), "account",
+                    F.timestamp_seconds("start").alias("window_start"),
+                    F.timestamp_seconds(F.col("start") + size).alias("window_end"),
+                    "new_readings", "total_steps")
+            .withColumn("payload", M.steps_message()))

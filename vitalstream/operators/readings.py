@@ -38,8 +38,7 @@ def _classified(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     account = jf.text_of_string_or_number(acc)
     time = F.when(jf.is_numeric_kind(jf.variant_kind(tim)), jf.as_double(tim))
-    time_ok = time.between(config.MIN_EPOCH_SECONDS,
-                           config.MAX_EPOCH_SECONDS - 1e-6)
+    time_ok = F.abs(time) <= config.MAX_EPOCH_SECONDS
     steps = F.when(jf.is_integer_kind(jf.variant_kind(stp)), jf.as_bigint(stp))
     glucose = F.when(jf.is_numeric_kind(jf.variant_kind(glu)), jf.as_double(glu))
     typed = jf.with_parsed(parsed, F.struct(
@@ -67,22 +66,6 @@ def event_time(time: Column) -> Column:
     return F.timestamp_seconds(time)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when it has fewer splits than cores.
-
-    Decoding costs far more than moving a line, so a small input read in
-    one or two splits is dealt round-robin over the default parallelism.
-    Large inputs already have many splits and are left alone, so no large
-    input is ever shuffled here.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every input row with its reading fields and a ``reason`` column.
 
@@ -90,7 +73,7 @@ def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     should persist this frame once and split it, so each line is parsed a
     single time.
     """
-    out = _classified(spread_small_input(lines), line_col)
+    out = _classified(lines, line_col)
     return (out.withColumn("ts", F.when(F.col("_reason").isNull(),
                                         event_time(F.col("time"))))
             .withColumnRenamed("_reason", "reason"))

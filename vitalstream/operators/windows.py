@@ -78,7 +78,7 @@ def combine_per_key(readings: DataFrame, aggregate: Column,
 
 def steps_total(readings: DataFrame, size_seconds: int) -> DataFrame:
     """Step total per account per tumbling window of ``size_seconds``."""
-    return combine_per_key(readings, F.sum("steps_count"), size_seconds,
+    return combine_per_key(readings, F.coalesce(F.sum("steps_count"), F.lit(0)), size_seconds,
                            name="total_steps")
 
 

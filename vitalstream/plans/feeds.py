@@ -75,6 +75,27 @@ def advice_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return SK.read_store(spark, store)
 
 
+def _landed_with_time(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Valid delivered readings with the publish time of their message."""
+    ingest, _ = _ingest(spark, data_dir, name)
+    return IG.landed(spark, ingest).where("stage = 'line' AND reason IS NULL")
+
+
+def feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published window, how long after its end its last reading's message came."""
+    return Q.feed_lag(_landed_with_time(spark, data_dir, "feed-lag"))
+
+
+def steps_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 10-minute total that a 10-minute publication touches again, late readings included."""
+    root = new_run_folder(spark, "steps-updates")
+    Q.steps_updates(_landed_with_time(spark, data_dir, "steps-updates")).write.parquet(f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+    SK.publish_messages(spark, rows.select(F.col("payload").alias("value")), f"{root}/sink",
+                        f"{root}/checkpoint", f"{root}/outbox")
+    return rows
+
+
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered readings that a publish-time watermark would find too late.
 

@@ -42,6 +42,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that its path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def ship_by_value(module: types.ModuleType) -> None:
     """Pickle the module's functions and classes by value for Python tasks."""
     cloudpickle.register_pickle_by_value(module)
