@@ -21,6 +21,10 @@ from .tables import shipped
 from .words import Words, slices, text_bytes
 
 
+#: Besides whole words, their beginnings of so many bytes are features, so other endings count too.
+_STEMS = (4, 5, 6, 7)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
@@ -39,7 +43,7 @@ class SeverityModel:
 
 
 def _words_per_text(batches, make):
-    hasher = Words(letters_only=True)
+    hasher = Words(letters_only=True, prefixes=_STEMS)
     for batch in batches:
         data, at = text_bytes(batch.column(1))
         for lo, hi in slices(at):
@@ -48,8 +52,8 @@ def _words_per_text(batches, make):
 
 def _distinct(batches):
     def make(rows, words, ends):
-        sets = [np.unique(words[a:b]).view(np.int64) for a, b in zip(ends[:-1], ends[1:])]
-        return pa.record_batch([rows.column(0), pa.array(sets, pa.list_(pa.int64())), rows.column(2)],
+        sets = [np.unique(words[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
+        return pa.record_batch([rows.column(0), pa.array(sets, pa.binary()), rows.column(2)],
                                names=["id", "words", "label"])
     return _words_per_text(batches, make)
 
@@ -105,7 +109,7 @@ def fit(words: list[np.ndarray], grade: np.ndarray, rate: float, l2: float = 1e-
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", sample: int = 6000) -> SeverityModel:
+          label_col: str = "toxic", sample: int = 4000) -> SeverityModel:
     """Learn from about ``sample`` labelled documents, half of them toxic if there are enough.
 
     Rows without a label or text teach nothing.
@@ -116,10 +120,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     rows = (texts.join(F.broadcast(chosen), "id").select("id", "text", "label")
-            .mapInArrow(_distinct, "id bigint, words array<bigint>, label int").toPandas())
+            .mapInArrow(_distinct, "id bigint, words binary, label int").toPandas())
     if rows.label.nunique() < 2:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(3, 40.0))
-    words = [np.asarray(w, np.int64).view(np.uint64) for w in rows.words]
+    words = [np.frombuffer(w, np.uint64) for w in rows.words]
     toxic = rows.label.to_numpy()
     return fit(words, grades(words, toxic), sizes[1] / (sizes[0] + sizes[1]))
 

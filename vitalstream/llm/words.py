@@ -52,10 +52,12 @@ class Words:
 
     A word is a run of bytes that are not ASCII white space; with
     ``letters_only`` every other ASCII character that is neither letter nor
-    digit separates words too.
+    digit separates words too.  With ``prefixes`` each word is followed by
+    the hashes of its beginnings of so many bytes; a shorter word repeats.
     """
 
-    def __init__(self, letters_only: bool = False) -> None:
+    def __init__(self, letters_only: bool = False, prefixes: tuple[int, ...] = ()) -> None:
+        self.prefixes = prefixes
         self.codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
         self.codes[65:91] = self.codes[97:123]
         self.ink = np.ones(256, bool)
@@ -80,7 +82,7 @@ class Words:
         for flags, at in ((first, offsets[:-1][full]), (last, offsets[1:][full] - 1)):
             flags[at] = ink[at]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        out = np.empty(len(starts), np.uint64)
+        out = np.empty((len(starts), 1 + len(self.prefixes)), np.uint64)
         lo = 0
         while lo < len(starts):
             hi = int(np.searchsorted(starts, starts[lo] + _BLOCK))
@@ -90,9 +92,10 @@ class Words:
             sums = np.zeros(b - a + 1, np.uint64)
             np.cumsum(self.codes[data[a:b]] * self.up[:b - a], out=sums[1:])
             at = starts[lo:hi] - a
-            out[lo:hi] = (sums[ends[lo:hi] - a] - sums[at]) * self.down[at]
+            for k, size in enumerate((b - a, *self.prefixes)):
+                out[lo:hi, k] = (sums[np.minimum(ends[lo:hi] - a, at + size)] - sums[at]) * self.down[at]
             lo = hi
-        return mix(out), np.searchsorted(starts, offsets)
+        return mix(out.ravel()), np.searchsorted(starts, offsets) * out.shape[1]
 
 
 def shingle_sets(words: np.ndarray, offsets: np.ndarray, width: int
