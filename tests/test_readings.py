@@ -124,3 +124,11 @@ def test_output_schemas(spark, sf001):
 
     assert shape(R.parse_readings(lines).schema) == shape(schemas.READING)
     assert shape(N.parse_notifications(notices).schema) == shape(schemas.NOTIFICATION)
+
+
+def test_numeric_accounts_keep_their_spelling(spark):
+    spellings = ["7", "7.0", "7.50", "1e3", "-0", "12345678901234567890"]
+    lines = [f'{{"x": {{"account": 1.5}}, "account": {s}, "time": 5, "steps_count": 1, "glucose_level": 2.0}}'
+             for s in spellings]
+    df = spark.createDataFrame([("o", i, line) for i, line in enumerate(lines)], "object_name string, line_no int, line string")
+    assert [r.account for r in R.parse_readings(df).orderBy("line_no").collect()] == spellings

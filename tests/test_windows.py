@@ -155,3 +155,15 @@ def test_golden_daily_summary(golden):
     rows = {r.account: (r.n_readings, r.total_steps, r.avg_glucose)
             for r in V.daily_summary(golden).collect()}
     assert rows == {"A": (4, 42, 110.0), "B": (2, 40, 105.0)}
+
+
+def test_advice_measures_equal_two_aggregations(table_readings):
+    separate = (W.rewindow(W.steps_5min(table_readings), "steps", "total_steps")
+                .unionByName(W.rewindow(W.glucose_moving_avg(table_readings), "glucose", "avg_glucose")))
+
+    def values(df):
+        return {(r.measure, r.account, r.window_start, r.window_end): r.value for r in df.collect()}
+
+    got, want = values(W.advice_measures(table_readings)), values(separate)
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], nan_ok=True) for k in want)

@@ -112,11 +112,22 @@ def as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def text_of_string_or_number(v: Column) -> Column:
+def number_text(v: Column, text: Column, member: str) -> Column:
+    """A number member as ``text`` spells it: ``7.50`` stays ``7.50``.
+
+    A VARIANT holds only the value, so the literal is cut from the text:
+    the last one after the member's name that has this value.
+    """
+    literals = F.regexp_extract_all(text, F.lit(rf'"{member}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    same = F.filter(literals, lambda t: t.try_cast("double") == as_double(v))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), F.to_json(v))
+
+
+def text_of_string_or_number(v: Column, text: Column, member: str) -> Column:
     """A string member's text, or a number member's JSON text; else null."""
     kind = variant_kind(v)
     return F.when(is_string_kind(kind), as_string(v)) \
-        .when(is_numeric_kind(kind), F.to_json(v))
+        .when(is_numeric_kind(kind), number_text(v, text, member))
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:

@@ -69,6 +69,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     acc_kind = jf.variant_kind(acc)
     account_id = (F.when(jf.is_string_kind(acc_kind), jf.as_string(acc))
+                  .when(jf.is_numeric_kind(acc_kind), jf.number_text(acc, text, "account_id"))
                   .when(acc.isNotNull() & (acc_kind != "VOID"), F.to_json(acc)))
     event_time, bucket_name = text_member(etime), text_member(bucket)
     folder_name, file_name = text_member(folder), text_member(fname)

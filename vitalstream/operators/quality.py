@@ -44,33 +44,19 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 def backup_objects(lines: DataFrame) -> DataFrame:
     """Objects named like ``<base>.gz<suffix>`` and whether they copy their base.
 
-    Only the lines of backup objects and of their bases are compared,
-    joined on (backup, line_no); a line present on one side only, or a
-    different text, makes the copy differ.
+    One pass over the lines sums up each object: its number of lines and two
+    64-bit hashes of every line with its number.  Only these sums meet those
+    of the base.
     """
-    names = lines.select("object_name").distinct()
-    backups = (names.where(F.col("object_name").rlike(r"(?s)\.gz."))
-               .select("object_name",
-                       F.concat(F.substring_index("object_name", ".gz", 1), F.lit(".gz"))
-                       .alias("base")))
-    bases = names.select(F.col("object_name").alias("base"), F.lit(True).alias("_exists"))
-    backups = backups.join(bases, "base", "left").select(
-        "object_name", "base", F.coalesce("_exists", F.lit(False)).alias("base_exists"))
-
-    own = lines.join(backups.select("object_name"), "object_name") \
-        .select("object_name", "line_no", F.col("line").alias("own_line"))
-    theirs = (lines.select(F.col("object_name").alias("base"), "line_no",
-                           F.col("line").alias("base_line"))
-              .join(backups.where("base_exists").select("object_name", "base"), "base")
-              .select("object_name", "line_no", "base_line"))
-    diff = (own.join(theirs, ["object_name", "line_no"], "full")
-            .groupBy("object_name")
-            .agg(F.sum(F.when(~F.col("own_line").eqNullSafe(F.col("base_line")), 1)
-                       .otherwise(0)).alias("_n_diff")))
-    return (backups.join(diff, "object_name", "left")
-            .select("object_name", "base", "base_exists",
-                    (F.col("base_exists") & (F.coalesce("_n_diff", F.lit(0)) == 0))
-                    .alias("same_content")))
+    name, base = F.col("object_name"), F.col("base")
+    content = F.struct(F.count("*"), *(F.sum(F.xxhash64(*c).cast("decimal(38,0)"))
+                                       for c in (("line_no", "line"), ("line", "line_no"))))
+    objects = (lines.where(name.contains(".gz")).groupBy("object_name").agg(content.alias("content"))
+               .withColumn("base", F.concat(F.substring_index(name, ".gz", 1), F.lit(".gz"))))
+    of_base = F.max(F.when(name == base, F.col("content"))).over(Window.partitionBy("base"))
+    return (objects.withColumn("base_content", of_base).where(name.rlike(r"(?s)\.gz."))
+            .select("object_name", "base", F.col("base_content").isNotNull().alias("base_exists"),
+                    F.coalesce(F.col("content") == F.col("base_content"), F.lit(False)).alias("same_content")))
 
 
 def object_line_counts(lines: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def _classified(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ok = F.coalesce(F.col("_p.ok"), F.lit(False))
     acc, tim, stp, glu = (F.col(f"_p.m.{m}") for m in _MEMBERS)
 
-    account = jf.text_of_string_or_number(acc)
+    account = jf.text_of_string_or_number(acc, line, "account")
     time = F.when(jf.is_numeric_kind(jf.variant_kind(tim)), jf.as_double(tim))
     time_ok = F.abs(time) <= config.MAX_EPOCH_SECONDS
     steps = F.when(jf.is_integer_kind(jf.variant_kind(stp)), jf.as_bigint(stp))

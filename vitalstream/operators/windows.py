@@ -30,18 +30,13 @@ def tumbling_windows(readings: DataFrame,
                                                config.STEPS_FEED_SECONDS)
                      ) -> DataFrame:
     """One row per reading and window size, with that size's window bounds."""
-    per_size = [
-        readings.select("object_name", "line_no",
-                        F.lit(int(s)).alias("size_seconds"),
-                        tumbling_window(F.col("ts"), s).alias("w"))
-        for s in sizes
-    ]
-    out = per_size[0]
-    for df in per_size[1:]:
-        out = out.unionByName(df)
-    return out.select("object_name", "line_no", "size_seconds",
-                      F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"))
+    micros = F.unix_micros("ts")
+    starts = [F.struct(F.lit(int(s)).alias("size_seconds"),
+                       (micros - F.pmod(micros, F.lit(int(s) * 1_000_000))).alias("start")) for s in sizes]
+    return (readings.select("object_name", "line_no", F.inline(F.array(*starts)))
+            .select("object_name", "line_no", "size_seconds", F.timestamp_micros("start").alias("window_start"),
+                    F.timestamp_micros(F.col("start") + F.col("size_seconds") * F.lit(1_000_000).cast("bigint"))
+                    .alias("window_end")))
 
 
 def sliding_windows(readings: DataFrame,
@@ -111,3 +106,30 @@ def rewindow(aggregates: DataFrame, measure: str, value_col: str,
         (end - F.expr(f"INTERVAL {int(size_seconds)} SECONDS")).alias("window_start"),
         end.alias("window_end"),
         F.col(value_col).cast("double").alias("value"))
+
+
+def advice_measures(readings: DataFrame) -> DataFrame:
+    """Both measures of the advice feed, moved into its windows: the rows that ``rewindow`` gives for either.
+
+    The readings are summed once per account and 5 minutes.  A sum of steps
+    stays in its window; one of glucose also counts in the later windows
+    whose mean reaches back to it.
+    """
+    size = config.ADVICE_SECONDS
+    sums = (readings.groupBy("account", tumbling_window(F.col("ts"), size).alias("w"))
+            .agg(F.coalesce(F.sum("steps_count"), F.lit(0)).cast("double").alias("steps"),
+                 F.sum("glucose_level").alias("glucose"), F.count("glucose_level").alias("n")))
+
+    def part(measure: str, later: int, total: str, n: Column) -> Column:
+        return F.struct(F.lit(measure).alias("measure"),
+                        (F.col("w.end") + F.expr(f"INTERVAL {later * size} SECONDS")).alias("window_end"),
+                        F.col(total).alias("total"), n.cast("bigint").alias("n"))
+
+    parts = [part("steps", 0, "steps", F.lit(1))] + [
+        part("glucose", i, "glucose", F.col("n")) for i in range(config.GLUCOSE_WINDOW_SECONDS // size)]
+    return (sums.select("account", F.inline(F.array(*parts)))
+            .groupBy("measure", "account", "window_end")
+            .agg(F.try_divide(F.sum("total"), F.sum("n")).alias("value"))
+            .select("measure", "account",
+                    (F.col("window_end") - F.expr(f"INTERVAL {size} SECONDS")).alias("window_start"),
+                    "window_end", "value"))

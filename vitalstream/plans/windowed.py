@@ -40,10 +40,8 @@ def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewindow(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = valid_readings(spark, data_dir)
-    return (W.rewindow(W.steps_5min(readings), "steps", "total_steps")
-            .unionByName(W.rewindow(W.glucose_moving_avg(readings), "glucose",
-                                    "avg_glucose")))
+    """Step totals and mean glucose, both in the 5-minute windows of the advice feed."""
+    return W.advice_measures(valid_readings(spark, data_dir))
 
 
 def cogroup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
