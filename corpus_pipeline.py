@@ -16,28 +16,39 @@ from vitalstream.llm.tables import written
 from vitalstream.sources.tables import read_table
 
 
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a hash of id and text, and that column's name; ids may be missing or repeated."""
+    name = "key".rjust(1 + max(map(len, docs.columns)), "_")
+    return docs.withColumn(name, F.xxhash64("doc_id", "text")), name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language can be told: those with a text that has letters."""
     found = language.language("text", language.train(docs), spark)
-    return docs.withColumn("_found", found).where(f"_found.lang_pred <> '{language.UNDETERMINED}'").drop("_found")
+    return docs.where(found["lang_pred"] != language.UNDETERMINED)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    first = ngram_join.similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each group of near copies, and one of rows that repeat id and text."""
+    docs, key = keyed(docs)
+    kept = ngram_join.similar_documents(docs, id_col=key).where(f"{key} = component_id").select(key)
+    return docs.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the benchmark."""
-    leaked = decontamination.leaked_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(written(leaked.select("doc_id").distinct(), "leaked"), "doc_id", "left_anti")
+    docs, key = keyed(docs)
+    leaked = decontamination.leaked_items(docs, read_table(spark, sf_dir, "benchmark"), id_col=key)
+    leaked = written(leaked.select(F.col("doc_id").alias(key)).distinct(), "leaked")
+    return docs.join(leaked, key, "left_anti").drop(key)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the credentials in the texts by a placeholder; every document stays."""
+    docs, key = keyed(docs)
     model = secret_scan.train(secret_scan.example_findings(spark))
-    return secret_scan.redact(docs, written(secret_scan.find_secrets(docs, model), "secrets"))
+    found = written(secret_scan.find_secrets(docs, model, id_col=key), "secrets")
+    return secret_scan.redact(docs, found, id_col=key).drop(key)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -111,9 +111,9 @@ def find_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
 def redact(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text",
            placeholder: str = "<secret>") -> DataFrame:
     """The documents with every found credential replaced; longer ones first, for one may hold another."""
-    found = secrets.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.reverse(F.array_sort(F.collect_set(F.struct(F.length("value").alias("n"), "value")))).alias("_found"))
-    clean = F.aggregate("_found", F.col(text_col), lambda text, s: F.replace(text, s["value"], F.lit(placeholder)))
-    return (docs.join(found, F.col(id_col) == F.col("_id"), "left")
-            .withColumn(text_col, F.when(F.col("_found").isNull(), F.col(text_col)).otherwise(clean))
-            .select(*docs.columns))
+    found = secrets.groupBy("doc_id").agg(
+        F.reverse(F.array_sort(F.collect_set(F.struct(F.length("value").alias("n"), "value")))).alias("values"))
+    text = F.col(f"docs.{text_col}")
+    clean = F.aggregate("found.values", text, lambda text, s: F.replace(text, s["value"], F.lit(placeholder)))
+    return (docs.alias("docs").join(found.alias("found"), F.col(f"docs.{id_col}") == F.col("found.doc_id"), "left")
+            .select(*(F.coalesce(clean, text).alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns)))
