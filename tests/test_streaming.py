@@ -10,6 +10,7 @@ from vitalstream.operators import notifications as N
 from vitalstream.operators import quality as Q
 from vitalstream.operators import windows as W
 from vitalstream.operators.enrich import SilentClient
+from vitalstream.sources import tables
 from vitalstream.streaming import feeds as FD
 from vitalstream.streaming import ingest as IG
 
@@ -67,6 +68,30 @@ def test_quarantine_outputs(spark, sf001, scratch):
     assert rejected.where("line IS NULL OR reason IS NULL").count() == 0
 
 
+def test_messages_of_any_source_reach_any_bus(spark, sf001, scratch):
+    ingest, feeds = IG.IngestPaths(f"{scratch}/ingest"), FD.FeedPaths(f"{scratch}/feeds")
+    IG.run_ingest(spark, sf001, ingest, messages=tables.stream_notices(spark, sf001))
+
+    def bus(feed, messages):
+        return messages.write.format("text").mode("append").option("path", f"{scratch}/bus/{feed}")
+    FD.run_feeds(spark, ingest, feeds, which=("steps",), bus=bus)
+    sent = sorted(r.value for r in spark.read.text(f"{scratch}/bus/steps").collect())
+    assert sent and sent == sorted(r.payload for r in FD.published(spark, feeds, "steps").collect())
+
+
+def test_an_object_announced_often_is_delivered_each_time(spark):
+    # Made-up announcements and lines.
+    payload = ('{"account_id": "10", "event_time": "2025-03-03T00:00:00.000000", "bucket_name": "vitals-landing-demo", '
+               '"folder_name": "data", "file_name": "records_1_0_1740960000.gz"}')
+    messages = spark.range(1000).select(F.col("id").alias("msg_id"), F.current_timestamp().alias("publish_time"),
+                                        F.lit(payload).cast("binary").alias("payload"))
+    line = '{"account": "10", "time": 1740960001.25, "steps_count": 3, "glucose_level": 90.5}'
+    lines = spark.createDataFrame([("data/records_1_0_1740960000.gz", 1, line), ("data/records_1_0_1740960000.gz", 2, "{")],
+                                  "object_name string, line_no int, line string")
+    rows = IG.land(messages, lines).groupBy("line_no", "steps_count", "line").count().collect()
+    assert sorted(map(tuple, rows)) == [(1, 3, None, 1000), (2, None, "{", 1000)]
+
+
 T0 = 1704067200
 
 
