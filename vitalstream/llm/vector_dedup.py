@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import pickle
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,9 @@ BLOCK = 2048
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((centres ** 2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+    squares = (centres ** 2).sum(axis=1)
+    return np.concatenate([(squares - 2 * points[lo:lo + BLOCK] @ centres.T).argmin(axis=1)
+                           for lo in range(0, max(1, len(points)), BLOCK)])
 
 
 def _k_means(points: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
@@ -67,15 +70,20 @@ class Quantiser:
         stored = np.concatenate([book[codes[:, m]] for m, book in enumerate(self.books)], axis=1)
         return np.linalg.norm(vectors - self.centroids[lists] - stored, axis=1)
 
+    @cached_property
+    def apart(self) -> np.ndarray:
+        """The distance between every two centroids."""
+        squares = (self.centroids ** 2).sum(axis=1)
+        return np.sqrt(np.maximum(0, squares[:, None] + squares - 2 * self.centroids @ self.centroids.T))
+
     def probes(self, vectors: np.ndarray, reach: float, most: int) -> np.ndarray:
         """The ``most`` nearest lists of each vector, if they can hold one within ``reach``."""
         squares = ((self.centroids ** 2).sum(axis=1) - 2 * vectors @ self.centroids.T
                    + (vectors ** 2).sum(axis=1)[:, None])
         own = squares.argmin(axis=1)
-        apart = np.linalg.norm(self.centroids[own][:, None] - self.centroids[None], axis=2)
         last = min(most, squares.shape[1]) - 1
         near = squares <= np.partition(squares, last, axis=1)[:, [last]]
-        return near & (squares - squares[np.arange(len(own)), own][:, None] <= 2 * (reach + 1e-6) * apart)
+        return near & (squares - squares[np.arange(len(own)), own][:, None] <= 2 * (reach + 1e-6) * self.apart[own])
 
     def distances(self, queries: np.ndarray, centroid: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Squared distances from queries to codes, summed from one table per subspace."""
