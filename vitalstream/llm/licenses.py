@@ -1,9 +1,9 @@
 """Find licence notices and licence texts by comparing them with templates.
 
 The texts are normalised: lower case, with every run of other characters
-than letters and digits read as one space.  Each line, each paragraph and
-the whole document is compared with the templates by the Dice coefficient
-of their sets of word bigrams.  A passage can only reach the threshold
+than letters and digits read as one space.  Each line and each paragraph is
+compared with the templates by the Dice coefficient of their sets of word
+bigrams.  A passage can only reach the threshold
 against a template of similar size, so size bounds pick the templates that
 are compared at all, and most passages have none.
 """
@@ -78,8 +78,8 @@ def license_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns ``id_col, license, dice, passage``, one row per distinct
     normalised passage whose Dice coefficient is at least ``threshold``; of
-    equally close templates the first identifier wins.  A passage equal to a
-    line, a paragraph and the document is listed once.  Null and empty texts
+    equally close templates the first identifier wins.  A passage that is both
+    a line and a paragraph is listed once.  Null and empty texts
     and passages of a single word match nothing.
     """
     known = [(name, _template_bigrams(text)) for name, text in templates]
