@@ -133,6 +133,20 @@ def _assign(model, reach: float, probes: int):
     return run
 
 
+def _joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of the links ``a, b``, and the smallest id that each reaches through them."""
+    ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(at, 2)
+    top = np.arange(len(ids))
+    while (top[a] != top[b]).any():
+        least = np.minimum(top[a], top[b])
+        np.minimum.at(top, top[a], least)
+        np.minimum.at(top, top[b], least)
+        while (top[top] != top).any():
+            top = top[top]
+    return ids, ids[top]
+
+
 def _compare(model, cosine: float, reach: float):
     """Link the queries of one block with the entries of another."""
     def run(entries: pa.Table, queries: pa.Table) -> pa.Table:
@@ -155,13 +169,11 @@ def _compare(model, cosine: float, reach: float):
                 q, e = q[close], e[close]
                 if len(q):
                     links = np.bincount(q, weights=counts[e], minlength=len(some)).astype(np.int64)
-                    least = np.full(len(some), np.iinfo(np.int64).max)
-                    np.minimum.at(least, q, ids[e])
-                    # the entries that share a query are linked through it: one edge to each is enough
-                    first = np.unique(e, return_index=True)[1]
+                    near, least = _joined(asking[lo:lo + 256][q], ids[e])
+                    n = np.zeros(len(near), np.int64)
                     has = np.flatnonzero(links)
-                    out.append((asking[lo:lo + 256][has], least[has], links[has]))
-                    out.append((ids[e[first]], asking[lo:lo + 256][q[first]], np.zeros(len(first), np.int64)))
+                    n[np.searchsorted(near, asking[lo:lo + 256][has])] = links[has]
+                    out.append((near, least, n))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip("abn", columns)))
     return run
