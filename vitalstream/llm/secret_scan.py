@@ -30,6 +30,12 @@ NAMED = "secret|token|passw|api.?key|access.?key|auth|credential|private|bearer|
 #: What marks a value or a path as an example.
 EXAMPLE = "example|sample|dummy|placeholder|change.?me|your|fixture|mock|xxxx|test"
 
+#: Stands around each candidate while a text is cut up.
+_MARK = "\x01"
+#: A long word with a digit; it starts where its run of characters does.
+_CANDIDATE = (r"()(?<![A-Za-z0-9][+/_.@:-]{0,8})(?=[A-Za-z+/_.@:-]*[0-9])"
+              r"([A-Za-z0-9][A-Za-z0-9+/_.@:-]{14,}[A-Za-z0-9+/_-])")
+
 _FEATURES = {
     "size": "double(length(value))",
     "changes": "regexp_count(value, '[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])|[0-9](?=[A-Za-z])') / length(value)",
@@ -92,16 +98,14 @@ def find_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
     words before it.  Null and empty texts have none; a null path counts as
     an unknown one.
     """
-    core = r"[A-Za-z0-9][A-Za-z0-9+/_.@:-]{14,}[A-Za-z0-9+/_-]"
-    words = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"),
-                        F.split(text_col, r"\s+").alias("words"))
-    near = F.filter(F.transform("words", lambda w, i: F.when(
-        (F.length(w) >= 16) & w.rlike("[0-9]") & w.rlike(core),
-        F.struct(w.alias("word"), F.array_join(F.slice("words", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), " ")
-                 .alias("before")))), lambda x: x.isNotNull())
-    found = words.select("doc_id", "path", F.explode(near).alias("c")).select(
-        "doc_id", "path", F.regexp_extract("c.word", core, 0).alias("value"),
-        F.concat_ws(" ", "c.before", F.regexp_extract("c.word", f"^(.*?){core}", 1)).alias("before"))
+    text = F.regexp_replace(F.translate(text_col, _MARK, "\n"), _CANDIDATE, f"$1{_MARK}$2{_MARK}")
+    parts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"),
+                        F.split(text, _MARK).alias("parts")).where("size(parts) > 1")
+    # a candidate is every second part; what stands before it may hold others
+    found = parts.select("doc_id", "path", F.explode(F.expr(
+        "transform(sequence(1, size(parts) - 1, 2), i -> struct(parts[i] AS value, "
+        "right(array_join(slice(parts, greatest(i - 5, 1), least(i, 6)), ''), 200) AS near))")).alias("c")).select(
+        "doc_id", "path", "c.value", F.regexp_replace(F.regexp_extract("c.near", r"(?:\S+\s+){0,3}\S*$", 0), r"\s+", " ").alias("before"))
     features = found.selectExpr("doc_id", "value", "before", *(f"{e} AS {n}" for n, e in _FEATURES.items()))
     return (model.transform(features).withColumn("p", vector_to_array("probability")[1])
             .where(F.col("p") >= threshold)
