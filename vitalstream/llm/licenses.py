@@ -116,8 +116,13 @@ def license_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     found = (docs.select(F.col(id_col), F.explode(passages).alias("p"))
              .where(f"{n_words} > {smallest} AND p LIKE '% %'"))
     found = found.select(id_col, F.col("p").alias("passage"), _bigrams(F.split("p", " ")).alias("own"))
+    # a short passage can only match short templates, whose bigrams are few
+    near = every
+    for size in (60, 30):
+        few = sorted({g for _, b in known if len(b) < size for g in b})
+        near = F.when(F.size("own") < low * size, F.array(*map(F.lit, few)).cast("array<string>")).otherwise(near)
     found = found.where((F.size("own") <= largest)
-                        & (F.size(F.array_intersect("own", every)) * (1 + 1 / high) >= threshold * F.size("own")))
+                        & (F.size(F.array_intersect("own", near)) * (1 + 1 / high) >= threshold * F.size("own")))
 
     def best(own: Column) -> Column:
         scored = F.transform(
