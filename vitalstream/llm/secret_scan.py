@@ -1,6 +1,7 @@
 """Find credentials in text; a random forest removes the false positives.
 
-Candidates are long words with a digit.  The forest judges each by its
+Candidates are long words with a digit, and whatever is assigned to the name
+of a credential, such as a password or a passphrase.  The forest judges each by its
 length, its changes between letters and digits, how much of it common words
 cover, the path it was found at and the words before it.  It is trained
 from labelled findings; ``example_findings`` makes a set of them by rule.
@@ -26,15 +27,20 @@ COMMON = ("about|account|address|after|admin|application|archive|backup|before|b
           "source|start|state|static|status|stream|string|system|table|target|task|test|text|that|this|time|"
           "update|upload|user|value|version|video|view|window|with|world|www|com|org|net")
 #: Names of credentials, as written before their values.
-NAMED = "secret|token|passw|api.?key|access.?key|auth|credential|private|bearer|key"
+NAMED = "secret|token|passw|passphrase|pwd|api.?key|access.?key|auth|credential|private|bearer|key"
 #: What marks a value or a path as an example.
 EXAMPLE = "example|sample|dummy|placeholder|change.?me|your|fixture|mock|xxxx|test"
 
 #: Stands around each candidate while a text is cut up.
 _MARK = "\x01"
-#: A long word with a digit; it starts where its run of characters does.
-_CANDIDATE = (r"()(?<![A-Za-z0-9][+/_.@:-]{0,8})(?=[A-Za-z+/_.@:-]*[0-9])"
+#: What a credential's name is given, quoted or not; or a long word with a digit, from where its run of characters starts.
+_CANDIDATE = (r"(?<![\w.-])([\w.-]{0,40}?(?i:" + NAMED + r")[\w.-]{0,40}[\"']?\s{0,3}[=:]\s{0,3}[\"']?)"
+              r"((?<=\")[^\"\n]{4,}(?=\")|(?<=')[^'\n]{4,}(?=')|[^\s\"'`,;&<>]{3,}[^\s\"'`,;&<>.:)\]}])"
+              r"|(?<![A-Za-z0-9][+/_.@:-]{0,8})(?=[A-Za-z+/_.@:-]*[0-9])"
               r"([A-Za-z0-9][A-Za-z0-9+/_.@:-]{14,}[A-Za-z0-9+/_-])")
+#: Words that made-up passwords and passphrases are put together from.
+_NOUNS = ("Winter|Dragon|Orange|Silver|Monkey|Garden|Bridge|Flower|Rocket|Copper|Tiger|Planet|Castle|River|Butter|"
+          "Candle|Forest|Guitar|Hammer|Island|Jungle|Kitten|Lemon|Mirror|Needle|Pepper|Rabbit|Saddle|Turtle|Violin")
 
 _FEATURES = {
     "size": "double(length(value))",
@@ -46,6 +52,9 @@ _FEATURES = {
     "vowels": "regexp_count(lower(value), '[aeiou]') / length(value)",
     "named": f"double(lower(before) RLIKE '{NAMED}')",
     "assigned": "double(before RLIKE '[=:][ \"]*$')",
+    "password": "double(lower(before) RLIKE '(passw|passphrase|pwd)[a-z_-]*[\" ]*[=:][ \"]*$')",
+    "spaces": "regexp_count(value, ' ') / length(value)",
+    "code": "double(value RLIKE '[(){}$<>*]|^[a-z_]+[.][a-z_]+')",
     "example": f"double(lower(concat_ws(' ', before, value)) RLIKE '{EXAMPLE}')",
     "path": f"double(lower(path) RLIKE '{EXAMPLE}|doc|readme')",
 }
@@ -57,6 +66,12 @@ def example_findings(spark: SparkSession, per_kind: int = 300) -> DataFrame:
     The values are invented: digests of running numbers in the shapes that
     credentials have, and in the shapes that are often mistaken for them.
     """
+    def noun(k: int) -> str:
+        return f"nouns[int(pmod(xxhash64(h, {k}), size(nouns)))]"
+
+    def common(k: int) -> str:
+        return f"common[int(pmod(xxhash64(h, {k}), size(common)))]"
+
     kinds = (
         (1, "substr(h, 1, 40)", "token ="), (1, "substr(h, 1, 32)", "api_key:"), (1, "b", "secret ="),
         (1, "concat('AKIA', upper(translate(substr(h, 1, 16), '0189', 'QXZW')))", "aws_access_key_id ="),
@@ -68,13 +83,25 @@ def example_findings(spark: SparkSession, per_kind: int = 300) -> DataFrame:
         (0, "concat('https://www.example.org/page/', id)", "see"), (0, "concat('static/image/upload_file_', id)", "in"),
         (0, "concat('your_api_key_here_', id)", "api_key ="), (0, "repeat('x1', 12)", "token ="),
         (0, "concat('thingontheather', id % 10, 'tion')", "of the"), (0, "concat('2024-05-01T10:00:', id % 60, '.000Z')", "time ="),
+        (1, f"concat({noun(1)}, 1950 + id % 83, '!')", "password ="), (1, f"concat(lower({noun(1)}), id % 97)", "passwd:"),
+        (1, f"lower(concat({noun(1)}, {noun(2)}, {noun(3)}))", "passphrase ="), (1, "substr(b, 1, 10)", "DB_PASSWORD ="),
+        (1, f"lower(concat_ws(' ', {noun(1)}, {noun(2)}, {noun(3)}, {noun(4)}))", "passphrase:"),
+        (1, f"lower(concat({noun(1)}, {noun(2)}))", "password ="), (1, "translate(substr(b, 1, 14), '0123456789+/', 'gHjkMnpQrstV')", "secret ="),
+        (0, common(1), "password:"), (0, common(1), "key ="), (0, f"concat({common(1)}, '_', {common(2)})", "token ="),
+        (0, f"concat('get_', {common(1)}, '(')", "password ="), (0, f"concat(lower({noun(1)}), '_', lower({noun(2)}), '(')", "password ="),
+        (0, f"concat('read', {noun(1)}, '(', {common(1)}, '(')", "secret ="), (0, f"concat_ws(' ', {common(1)}, {common(2)}, {common(3)})", "key:"),
+        (0, f"concat('${{', upper({common(1)}), '}}')", "password ="), (0, "string(1000 + id % 997)", "key ="),
+        (0, "array('None', 'null', 'true', 'false', 'required', 'string', 'optional', 'hidden')[int(pmod(xxhash64(h), 8))]", "password ="),
+        (0, "repeat('*', int(6 + id % 5))", "password:"), (0, f"lower({noun(1)})", "key:"), (0, f"lower({noun(1)})", "token:"),
+        (0, f"concat({common(1)}, '.', {common(2)}, '.', {common(3)})", "token ="), (0, f"concat({common(1)}, '.', {common(2)})", "password ="),
     )
     value = " ".join(f"WHEN {k} THEN {v}" for k, (_, v, _) in enumerate(kinds))
     before = " ".join(f"WHEN {k} THEN '{b}'" for k, (_, _, b) in enumerate(kinds))
     labels = ", ".join(str(y) for y, _, _ in kinds)
     return (spark.range(per_kind * len(kinds), numPartitions=1)
             .selectExpr("id", "sha2(string(id), 256) AS h", f"int(id % {len(kinds)}) AS kind")
-            .selectExpr("*", "regexp_replace(base64(unhex(h)), '=', '') AS b", "string(abs(xxhash64(h))) AS n")
+            .selectExpr("*", "regexp_replace(base64(unhex(h)), '=', '') AS b", "string(abs(xxhash64(h))) AS n",
+                        f"split('{_NOUNS}', '[|]') AS nouns", f"split('{COMMON}', '[|]') AS common")
             .selectExpr(f"CASE kind {value} END AS value",
                         f"concat(CASE kind {before} END, if(id % 3 = 0, ' \"', '')) AS before",
                         "if(id % 50 = 7, 'docs/readme', concat('src', id % 20)) AS path",
@@ -98,7 +125,7 @@ def find_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
     words before it.  Null and empty texts have none; a null path counts as
     an unknown one.
     """
-    text = F.regexp_replace(F.translate(text_col, _MARK, "\n"), _CANDIDATE, f"$1{_MARK}$2{_MARK}")
+    text = F.regexp_replace(F.translate(text_col, _MARK, "\n"), _CANDIDATE, f"$1{_MARK}$2$3{_MARK}")
     parts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"),
                         F.split(text, _MARK).alias("parts")).where("size(parts) > 1")
     # a candidate is every second part; what stands before it may hold others
@@ -114,10 +141,13 @@ def find_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
 
 def redact(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text",
            placeholder: str = "<secret>") -> DataFrame:
-    """The documents with every found credential replaced; longer ones first, for one may hold another."""
+    """The documents with every found credential replaced, but not where it is a part of a longer word."""
+    # longer ones first, for one may hold another
     found = secrets.groupBy("doc_id").agg(
         F.reverse(F.array_sort(F.collect_set(F.struct(F.length("value").alias("n"), "value")))).alias("values"))
+    escaped = F.transform("found.values", lambda s: F.regexp_replace(s["value"], r"(\p{Punct})", r"\\$1"))
+    pattern = F.concat(F.lit("(?<![A-Za-z0-9])(?:"), F.array_join(escaped, "|"), F.lit(")(?![A-Za-z0-9])"))
     text = F.col(f"docs.{text_col}")
-    clean = F.aggregate("found.values", text, lambda text, s: F.replace(text, s["value"], F.lit(placeholder)))
+    clean = F.regexp_replace(text, pattern, F.lit(placeholder.replace("\\", r"\\").replace("$", r"\$")))
     return (docs.alias("docs").join(found.alias("found"), F.col(f"docs.{id_col}") == F.col("found.doc_id"), "left")
             .select(*(F.coalesce(clean, text).alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns)))
