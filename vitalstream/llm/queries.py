@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (decontamination, language, licenses, ngram_join, packing, secret_scan, sharding, token_matrix,
-               toxicity, vector_dedup)
+from . import (decontamination, language, licenses, ngram_join, packing, ranked_search, secret_scan, sharding,
+               token_matrix, toxicity, vector_dedup)
 
 
 def word_tokenizer() -> str:
@@ -71,3 +71,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     found = language.language("text", language.train(docs.where(~held_out)), spark)
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

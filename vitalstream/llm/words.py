@@ -48,7 +48,7 @@ def slices(offsets: np.ndarray, limit: int = 4 << 20) -> Iterator[tuple[int, int
 
 
 class Words:
-    """Hashes of the words of texts, A-Z read as a-z.
+    """Hashes of the words of texts, A-Z read as a-z with ``any_case``.
 
     A word is a run of bytes that are not ASCII white space; with
     ``letters_only`` every other ASCII character that is neither letter nor
@@ -56,10 +56,11 @@ class Words:
     the hashes of its beginnings of so many bytes; a shorter word repeats.
     """
 
-    def __init__(self, letters_only: bool = False, prefixes: tuple[int, ...] = ()) -> None:
+    def __init__(self, letters_only: bool = False, prefixes: tuple[int, ...] = (), any_case: bool = True) -> None:
         self.prefixes = prefixes
         self.codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-        self.codes[65:91] = self.codes[97:123]
+        if any_case:
+            self.codes[65:91] = self.codes[97:123]
         self.ink = np.ones(256, bool)
         self.ink[list(BLANKS)] = False
         if letters_only:
