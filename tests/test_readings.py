@@ -132,3 +132,34 @@ def test_numeric_accounts_keep_their_spelling(spark):
              for s in spellings]
     df = spark.createDataFrame([("o", i, line) for i, line in enumerate(lines)], "object_name string, line_no int, line string")
     assert [r.account for r in R.parse_readings(df).orderBy("line_no").collect()] == spellings
+
+
+def test_number_accounts_keep_their_own_spelling(spark):
+    # Made-up lines: members of nested objects and texts that look like members must not be taken.
+    rest = '"time": 5, "steps_count": 1, "glucose_level": 2.0}'
+    lines = {'{"account": 7, "device": {"account": 7.0}, ' + rest: "7",
+             '{"device": {"a": [{"account": 7.0}, "}"]}, "account": 7.00, ' + rest: "7.00",
+             '{"account": 7, "note": "{\\"account\\": 7.0}", ' + rest: "7",
+             '{"x": "[{", "account": 7e0, "y": "]}", "z": [[[{"account": 7}]]], ' + rest: "7e0",
+             '{"account": NaN, ' + rest: "NaN", '{"account": -Infinity, ' + rest: "-Infinity"}
+    df = spark.createDataFrame([("o", i, line) for i, line in enumerate(lines)], "object_name string, line_no int, line string")
+    assert [r.account for r in R.parse_readings(df).orderBy("line_no").collect()] == list(lines.values())
+
+
+def test_times_as_far_as_timestamps_reach(spark):
+    from vitalstream.operators import vitals, windows
+    times = ["9223372036854.775", "-9223372036854.775", "9223372036854.78", "9.21e12", "1e13", "0"]
+    lines = [("o", i, f'{{"account": "A", "time": {t}, "steps_count": 4, "glucose_level": 2.0}}') for i, t in enumerate(times)]
+    valid = R.parse_readings(spark.createDataFrame(lines, "object_name string, line_no int, line string"))
+    assert [r.line_no for r in valid.select("line_no").orderBy("line_no").collect()] == [0, 1, 3, 5]
+    assert windows.steps_10min(valid).count() == 2 and vitals.account_vitals(valid).count() == 6
+
+
+def test_step_totals_beyond_64_bits(spark):
+    from vitalstream.operators import vitals, windows
+    big = 9 * 10**18
+    rows = [("A", 10, big), ("A", 20, big), ("B", 10, big), ("B", 20, big), ("B", 30, -big)]
+    df = spark.createDataFrame(rows, "account string, t bigint, steps_count bigint").selectExpr(
+        "account", "timestamp_seconds(t) AS ts", "steps_count", "1.0D AS glucose_level")
+    for totals in (windows.steps_5min(df), windows.steps_10min(df), vitals.account_vitals(df).where("total_steps IS NULL OR total_steps > 0")):
+        assert {r.account: r.total_steps for r in totals.collect()} == {"A": None, "B": big}

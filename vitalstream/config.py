@@ -25,4 +25,4 @@ REBALANCE_BUCKETS = 1000
 CLOCK_OUTLIER_SECONDS = 3600
 
 #: The largest distance from 1970, in seconds, that a timestamp can hold.
-MAX_EPOCH_SECONDS = 9.2e12
+MAX_EPOCH_SECONDS = 9_223_372_036_854.775

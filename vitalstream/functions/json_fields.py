@@ -29,6 +29,9 @@ _JSON_WS = " \t\r\n"
 # own outer pair.
 _FLAT_OBJECT = r'^\{(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+\}\z'
 
+# A string literal, kept as group 1, or an object or array without others inside.
+_STRING_OR_INNERMOST = (r'("(?:[^"\\]++|\\.)*+")|[{\[](?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+[}\]]')
+
 _STRICT = {"allowSingleQuotes": "false"}
 _CORRUPT = "_corrupt"
 
@@ -112,15 +115,27 @@ def as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def _own_members(text: Column) -> Column:
+    """An object's text without its outer braces and without nested objects and arrays.
+
+    Each step removes the innermost ones; the parser admits 1,000 levels.
+    """
+    inner = F.regexp_replace(strip_json_ws(text), r"^\{|\}\z", "")
+    openings = F.length(F.regexp_replace(inner, r"[^{\[]", ""))
+    return F.aggregate(F.array_repeat(F.lit(0), F.least(openings, F.lit(1000))), inner,
+                       lambda t, _: F.regexp_replace(t, _STRING_OR_INNERMOST, "$1"))
+
+
 def number_text(v: Column, text: Column, member: str) -> Column:
-    """A number member as ``text`` spells it: ``7.50`` stays ``7.50``.
+    """A number member as ``text`` spells it: ``7.50`` stays ``7.50``, ``NaN`` has no quotes.
 
     A VARIANT holds only the value, so the literal is cut from the text:
-    the last one after the member's name that has this value.
+    the last one after the object's own member of that name that has this value.
     """
-    literals = F.regexp_extract_all(text, F.lit(rf'"{member}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    literal = rf'"{member}"\s*:\s*([-+]?(?:[0-9][0-9.eE+-]*|NaN|INF|Infinity))'
+    literals = F.regexp_extract_all(_own_members(text), F.lit(literal), 1)
     same = F.filter(literals, lambda t: t.try_cast("double") == as_double(v))
-    return F.coalesce(F.try_element_at(same, F.lit(-1)), F.to_json(v))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), F.btrim(F.to_json(v), F.lit('"')))
 
 
 def text_of_string_or_number(v: Column, text: Column, member: str) -> Column:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.totals import exact_sum
+
 
 def glucose_excursions(vitals: DataFrame, low: float = 70.0, high: float = 180.0
                        ) -> DataFrame:
@@ -35,7 +37,7 @@ def glucose_excursions(vitals: DataFrame, low: float = 70.0, high: float = 180.0
                  F.max("window_end").alias("episode_end"),
                  F.count("*").alias("n_windows"),
                  F.min("avg_glucose").alias("_min"), F.max("avg_glucose").alias("_max"),
-                 F.sum("total_steps").alias("total_steps"))
+                 exact_sum("total_steps").alias("total_steps"))
             .select("account", "kind", "episode_start", "episode_end", "n_windows",
                     F.when(F.col("kind") == "low", F.col("_min")).otherwise(F.col("_max"))
                     .alias("extreme_glucose"), "total_steps"))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import messages as M
 from ..functions import names as N
+from ..functions.totals import exact_sum
 from . import notifications as NT
 from . import readings as R
+from .windows import with_windows
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
@@ -67,8 +69,7 @@ def object_line_counts(lines: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n_lines"),
                  F.count(F.when(valid, 1)).alias("n_valid"),
                  F.count(F.when(~valid, 1)).alias("n_rejected"),
-                 F.coalesce(F.sum(F.when(valid, F.col("steps_count"))),
-                            F.lit(0).cast("bigint")).alias("n_steps")))
+                 exact_sum(F.when(valid, F.col("steps_count"))).alias("n_steps")))
 
 
 def clock_outliers(readings: DataFrame,
@@ -115,7 +116,7 @@ def late_readings(delivered: DataFrame,
     watermark that follows publish time, the steps feed would drop them.
     """
     w = F.window("ts", f"{int(size_seconds)} seconds")
-    return (delivered.withColumn("window_end", w.getField("end"))
+    return (with_windows(delivered).withColumn("window_end", w.getField("end"))
             .where(F.col("window_end") <= F.col("publish_time"))
             .select("msg_id", "object_name", "line_no", "account", "ts", "window_end",
                     "publish_time"))
@@ -149,7 +150,7 @@ def feed_lag(delivered: DataFrame) -> DataFrame:
 
     windows = [window("steps", steps, 0)] + [
         window("advice", step, i) for i in range(config.GLUCOSE_WINDOW_SECONDS // step)]
-    rows = delivered.select("account", "publish_time", F.explode(F.array(*windows)).alias("w"))
+    rows = with_windows(delivered).select("account", "publish_time", F.explode(F.array(*windows)).alias("w"))
     last = F.max("publish_time")
     return (rows.groupBy("w.feed", "account", "w.window_start", "w.window_end")
             .agg(last.alias("last_publish"), F.count("*").alias("n_readings"),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.totals import exact_sum
 from . import cogroup, windows
 
 
@@ -35,17 +36,15 @@ def account_vitals(readings: DataFrame,
     step = F.expr(f"INTERVAL {int(step_seconds)} SECONDS")
     w = F.window("ts", f"{int(glucose_seconds)} seconds", f"{int(step_seconds)} seconds")
     recent = F.col("ts") >= F.col("w.end") - step
-    return (readings
+    return (windows.with_windows(readings)
             .select("account", "ts", "steps_count", "glucose_level", w.alias("w"))
             .groupBy("account", "w")
-            .agg(F.sum(F.when(recent, F.col("steps_count"))).alias("total_steps"),
+            .agg(exact_sum(F.when(recent, F.col("steps_count"))).alias("total_steps"),
                  F.avg("glucose_level").alias("avg_glucose"))
             .select("account",
                     (F.col("w.end") - step).alias("window_start"),
                     F.col("w.end").alias("window_end"),
-                    F.coalesce(F.col("total_steps"), F.lit(0).cast("bigint"))
-                    .alias("total_steps"),
-                    "avg_glucose"))
+                    "total_steps", "avg_glucose"))
 
 
 def account_vitals_literal(readings: DataFrame) -> DataFrame:
@@ -64,9 +63,9 @@ def daily_summary(readings: DataFrame) -> DataFrame:
     shuffle, however many readings a hot account has.
     """
     day = F.window("ts", "1 day")
-    return (readings.groupBy("account", day.alias("d"))
+    return (windows.with_windows(readings).groupBy("account", day.alias("d"))
             .agg(F.count("*").alias("n_readings"),
-                 F.sum("steps_count").alias("total_steps"),
+                 exact_sum("steps_count").alias("total_steps"),
                  F.avg("glucose_level").alias("avg_glucose"))
             .select("account", F.col("d.start").alias("day_start"),
                     F.col("d.end").alias("day_end"), "n_readings", "total_steps",

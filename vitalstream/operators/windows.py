@@ -14,6 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.totals import exact_sum
+
+
+def with_windows(readings: DataFrame) -> DataFrame:
+    """The readings whose windows a timestamp can hold: all but those of its first and last day."""
+    end = int(config.MAX_EPOCH_SECONDS - 86_400) * 1_000_000
+    return readings.where(F.unix_micros("ts").between(-end, end))
 
 
 def _seconds(n: int) -> str:
@@ -33,7 +40,7 @@ def tumbling_windows(readings: DataFrame,
     micros = F.unix_micros("ts")
     starts = [F.struct(F.lit(int(s)).alias("size_seconds"),
                        (micros - F.pmod(micros, F.lit(int(s) * 1_000_000))).alias("start")) for s in sizes]
-    return (readings.select("object_name", "line_no", F.inline(F.array(*starts)))
+    return (with_windows(readings).select("object_name", "line_no", F.inline(F.array(*starts)))
             .select("object_name", "line_no", "size_seconds", F.timestamp_micros("start").alias("window_start"),
                     F.timestamp_micros(F.col("start") + F.col("size_seconds") * F.lit(1_000_000).cast("bigint"))
                     .alias("window_end")))
@@ -44,7 +51,7 @@ def sliding_windows(readings: DataFrame,
                     slide_seconds: int = config.GLUCOSE_SLIDE_SECONDS) -> DataFrame:
     """One row per reading and each overlapping window that holds it."""
     w = F.window("ts", _seconds(size_seconds), _seconds(slide_seconds))
-    return (readings.select("object_name", "line_no", w.alias("w"))
+    return (with_windows(readings).select("object_name", "line_no", w.alias("w"))
             .select("object_name", "line_no",
                     F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end")))
@@ -65,15 +72,15 @@ def combine_per_key(readings: DataFrame, aggregate: Column,
         w = F.window("ts", _seconds(size_seconds))
     else:
         w = F.window("ts", _seconds(size_seconds), _seconds(slide_seconds))
-    return (readings.groupBy(key, w.alias("w"))
+    return (with_windows(readings).groupBy(key, w.alias("w"))
             .agg(aggregate.alias(name))
             .select(key, F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), name))
 
 
 def steps_total(readings: DataFrame, size_seconds: int) -> DataFrame:
-    """Step total per account per tumbling window of ``size_seconds``."""
-    return combine_per_key(readings, F.coalesce(F.sum("steps_count"), F.lit(0)), size_seconds,
+    """Step total per account per tumbling window of ``size_seconds``; null if it lies beyond 64 bits."""
+    return combine_per_key(readings, exact_sum("steps_count"), size_seconds,
                            name="total_steps")
 
 
@@ -116,8 +123,8 @@ def advice_measures(readings: DataFrame) -> DataFrame:
     whose mean reaches back to it.
     """
     size = config.ADVICE_SECONDS
-    sums = (readings.groupBy("account", tumbling_window(F.col("ts"), size).alias("w"))
-            .agg(F.coalesce(F.sum("steps_count"), F.lit(0)).cast("double").alias("steps"),
+    sums = (with_windows(readings).groupBy("account", tumbling_window(F.col("ts"), size).alias("w"))
+            .agg(exact_sum("steps_count").cast("double").alias("steps"),
                  F.sum("glucose_level").alias("glucose"), F.count("glucose_level").alias("n")))
 
     def part(measure: str, later: int, total: str, n: Column) -> Column:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.totals import exact_sum
 from ..operators import cogroup as C
 from ..operators import excursions as X
 from ..operators import vitals as V
@@ -27,7 +27,7 @@ def glucose_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute step totals through the generic combining aggregation."""
-    return W.combine_per_key(valid_readings(spark, data_dir), F.sum("steps_count"),
+    return W.combine_per_key(valid_readings(spark, data_dir), exact_sum("steps_count"),
                              config.STEPS_FEED_SECONDS, name="total_steps")
 
 
