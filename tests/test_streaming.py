@@ -141,12 +141,10 @@ def test_notices_in_two_halves_give_the_totals_of_one_run(spark, sf001, scratch)
     assert payloads == {(r.account, r.total_steps) for r in expected.collect()}
 
 
-def test_updates_end_at_the_totals_and_lag_counts_every_reading(spark):
+def test_lag_counts_every_reading(spark):
     rows = [("A", T0 + 10, 5, T0 + 20), ("A", T0 + 30, 7, T0 + 900), ("A", T0 + 700, 1, T0 + 650)]
     delivered = spark.createDataFrame(rows, "account string, t bigint, steps_count bigint, p bigint").selectExpr(
         "account", "timestamp_seconds(t) AS ts", "steps_count", "timestamp_seconds(p) AS publish_time")
-    got = [(r.new_readings, r.total_steps) for r in Q.steps_updates(delivered).orderBy("window_start", "publish_at").collect()]
-    assert got == [(1, 5), (1, 12), (1, 1)]
     lag = {r.window_end: (r.lag_seconds, r.n_readings, r.n_late)
            for r in Q.feed_lag(delivered).where("feed = 'steps'").collect()}
     assert sorted(lag.values()) == [(-550.0, 1, 0), (300.0, 2, 1)]
@@ -177,3 +175,39 @@ def test_file_backed_bucket_lands_the_same_rows(spark, sf001, scratch):
     got, want = rows(IG.landed(spark, ingest)), rows(expected)
     assert len(got) == len(want)
     assert [g for g, w in zip(got, want) if g != w] == []
+
+
+def test_step_updates_go_on_from_stored_totals(spark, sf001, scratch):
+    notices, lines = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("notices", "reading_lines"))
+    messages = N.distinct_messages(notices)
+    ingest, feeds = IG.IngestPaths(f"{scratch}/ingest"), FD.FeedPaths(f"{scratch}/feeds")
+    for half in (1, 0):  # with a stop between them, and the messages out of order
+        IG.land(messages.where(f"msg_id % 2 = {half}"), lines).repartition(2).write.mode("append").parquet(ingest.delivered)
+        FD.run_feeds(spark, ingest, feeds, which=("updates",), max_files_per_trigger=1)
+    got = {(r.publish_at, r.account, r.window_start): (r.new_readings, r.total_steps)
+           for r in FD.published(spark, feeds, "updates").collect()}
+    expected, totals = {}, {}
+    delivered = _batch_delivered(spark, sf001).where("reason IS NULL").selectExpr(
+        "timestamp_seconds(600 * (unix_seconds(publish_time) div 600 + 1)) AS publish_at", "account",
+        "window(ts, '10 minutes').start AS start", "steps_count").collect()
+    for r in sorted(delivered, key=lambda r: r.publish_at):
+        key = r.account, r.start
+        totals[key] = totals.get(key, 0) + r.steps_count
+        expected[r.publish_at, *key] = (expected.get((r.publish_at, *key), (0, 0))[0] + 1, totals[key])
+    assert got == expected
+
+
+def test_stored_sums_merge_and_read_only_what_is_near(spark, scratch, monkeypatch):
+    from vitalstream.streaming import stored_sums as SS
+    assert SS.blocks(16 * 16 * 3 + 18) == [(0, 784), (0, 785), (1, 48), (2, 0), (2, 1), (2, 2)]
+    assert SS.spans([1, 2, 3, 9, 10, 500]) == [(1, 3), (9, 10), (500, 500)]
+    assert len(SS.spans([i * i for i in range(3000)])) <= 100
+    monkeypatch.setattr(SS, "FAN", 3)
+    store = SS.StoredSums(spark, f"{scratch}/sums", "k string, at bigint, n bigint", ("k",), ("n",))
+    for batch in range(11):
+        rows = [("a", 3600 * batch, 1), ("a", 10**9, 2), ("b", 0, 1)]
+        fresh = store.add(spark.createDataFrame(rows, store.schema), batch)
+    near = store.near(fresh.where("at = 1000000000"), 10, 900)
+    assert [tuple(r) for r in near.groupBy("k", "at").sum("n").collect()] == [("a", 10**9, 22)]
+    everything = store.near(fresh, 10, 10**6).groupBy("k", "at").sum("n").collect()
+    assert sorted(map(tuple, everything)) == sorted([("a", 3600 * b, 1) for b in range(11)] + [("a", 10**9, 22), ("b", 0, 11)])

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions import messages as M
 from ..functions import names as N
 from ..functions.totals import exact_sum
 from . import notifications as NT
@@ -158,24 +157,3 @@ def feed_lag(delivered: DataFrame) -> DataFrame:
             .select("feed", "account", "window_start", "window_end", "last_publish",
                     ((F.unix_micros("last_publish") - F.unix_micros("window_end")) / F.lit(1e6)).alias("lag_seconds"),
                     "n_readings", "n_late"))
-
-
-def steps_updates(delivered: DataFrame, every: int = config.STEPS_FEED_SECONDS) -> DataFrame:
-    """Each publication's new totals: the windows whose readings its messages deliver.
-
-    A message belongs to the first multiple of ``every`` seconds after it was
-    published.  Totals include the readings of all earlier publications.
-    """
-    published = F.unix_seconds("publish_time")
-    size = config.STEPS_FEED_SECONDS
-    seconds = F.unix_seconds("ts")
-    new = (delivered.groupBy((published - F.pmod(published, F.lit(every)) + every).alias("at"), "account",
-                             (seconds - F.pmod(seconds, F.lit(size))).alias("start"))
-           .agg(F.count("*").alias("new_readings"), F.sum("steps_count").alias("steps")))
-    so_far = Window.partitionBy("account", "start").orderBy("at")
-    return (new.withColumn("total_steps", F.sum("steps").over(so_far))
-            .select(F.timestamp_seconds("at").alias("publish_at"), "account",
-                    F.timestamp_seconds("start").alias("window_start"),
-                    F.timestamp_seconds(F.col("start") + size).alias("window_end"),
-                    "new_readings", "total_steps")
-            .withColumn("payload", M.steps_message()))

@@ -88,12 +88,10 @@ def feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def steps_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 10-minute total that a 10-minute publication touches again, late readings included."""
-    root = new_run_folder(spark, "steps-updates")
-    Q.steps_updates(_landed_with_time(spark, data_dir, "steps-updates")).write.parquet(f"{root}/rows")
-    rows = spark.read.parquet(f"{root}/rows")
-    SK.publish_messages(spark, rows.select(F.col("payload").alias("value")), f"{root}/sink",
-                        f"{root}/checkpoint", f"{root}/outbox")
-    return rows
+    ingest, feeds = _ingest(spark, data_dir, "steps-updates")
+    FD.run_feeds(spark, ingest, feeds, which=("updates",))
+    return FD.published(spark, feeds, "updates").select(
+        "publish_at", "account", "window_start", "window_end", "new_readings", "total_steps", "payload")
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
