@@ -31,11 +31,11 @@ def test_readings_are_equal_by_value(spark, scratch):
     stored = history.read_history(spark, f"{scratch}/table")
     got = {(str(r.day), r.account): r.copies for r in stored.select(F.col("day").cast("string"), "account", "copies").collect()}
     assert got == {("1970-01-02", "A"): 2, ("1970-01-01", "A"): 2, ("1970-01-01", "A "): 1, ("2100-01-01", "a"): 1,
-                   ("+294247-01-09", "A"): 1}
+                   ("+294247-01-10", "A"): 1}
     # New lines of one day replace that day alone.
     history.store_history(_lines(spark, ("x", "B", 7, 1, 1)), f"{scratch}/table", f"{scratch}/rejects")
     days = history.read_history(spark, f"{scratch}/table").groupBy(F.col("day").cast("string")).agg(F.max("account"))
-    assert dict(map(tuple, days.collect())) == {"1970-01-01": "B", "1970-01-02": "A", "2100-01-01": "a", "+294247-01-09": "A"}
+    assert dict(map(tuple, days.collect())) == {"1970-01-01": "B", "1970-01-02": "A", "2100-01-01": "a", "+294247-01-10": "A"}
 
 
 def test_history_accounts_for_every_reading(spark, sf001):

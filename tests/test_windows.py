@@ -167,3 +167,18 @@ def test_advice_measures_equal_two_aggregations(table_readings):
     got, want = values(W.advice_measures(table_readings)), values(separate)
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], nan_ok=True) for k in want)
+
+
+def test_a_plain_function_combines_like_an_aggregate(spark, sf001, monkeypatch):
+    import math
+    from vitalstream.operators import readings as R
+    valid = R.parse_readings(spark.read.parquet(f"{sf001}/reading_lines.parquet")).repartition(7)
+    monkeypatch.setattr(W, "_HELD", 50)
+    sums = W.combine_with(valid, sum, name="total_steps")
+    assert sorted(map(str, sums.collect())) == sorted(map(str, W.steps_10min(valid).collect()))
+    divisors = W.combine_with(valid, lambda values: math.gcd(*values)).select("account", "window_start", "value")
+    expected = {}
+    for r in valid.select("account", F.window("ts", "10 minutes").start.alias("at"), "steps_count").collect():
+        expected[r.account, r.at] = math.gcd(expected.get((r.account, r.at), 0), r.steps_count)
+    assert {(r.account, r.window_start): r.value for r in divisors.collect()} == expected
+    assert W.combine_with(valid.limit(0), sum).count() == 0

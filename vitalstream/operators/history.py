@@ -22,7 +22,7 @@ READING = ("account", "time", "steps_count", "glucose_level")
 
 def utc_day(ts: Column) -> Column:
     """The UTC date of an instant, in any session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:

@@ -10,11 +10,21 @@ locally before it reaches the exchange.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.totals import exact_sum
+from ..session import ship_by_value
+
+ship_by_value(sys.modules[__name__])
+
+#: Groups that a task combining with a plain function holds before it hands finished ones on.
+_HELD = 100_000
 
 
 def with_windows(readings: DataFrame) -> DataFrame:
@@ -78,6 +88,49 @@ def combine_per_key(readings: DataFrame, aggregate: Column,
                     F.col("w.end").alias("window_end"), name))
 
 
+def combine_with(readings: DataFrame, combine: Callable[[list], object], value: str = "steps_count",
+                 size_seconds: int = config.STEPS_FEED_SECONDS, key: str = "account", name: str = "value") -> DataFrame:
+    """Windowed per-key aggregation through a plain function, for what no Spark aggregate computes.
+
+    ``combine`` turns a list of values into one value of the same kind.  It
+    must be associative and ignore order, like a sum or the greatest common
+    divisor: it is applied in each task before the shuffle and once more
+    after it, so a hot key moves one value per task.  Null values are left out.
+    """
+    seconds, keys = F.unix_seconds("ts"), [key, "at"]
+    rows = with_windows(readings).where(F.col(value).isNotNull()).select(
+        key, (seconds - F.pmod(seconds, F.lit(size_seconds))).alias("at"), F.col(value).alias(name))
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, object] = {}
+        for batch in batches:
+            groups: dict[tuple, list] = {}
+            for *group, one in zip(*(batch.column(c).to_pylist() for c in (*keys, name))):
+                groups.setdefault(tuple(group), []).append(one)
+            if len(held) > _HELD:
+                # The rows are sorted, so only groups of the last batch can go on.
+                done = {g: v for g, v in held.items() if g not in groups}
+                yield from _records(done, batch.schema)
+                held = {g: v for g, v in held.items() if g in groups}
+            for group, values in groups.items():
+                held[group] = combine([held[group], *values] if group in held else values)
+            schema = batch.schema
+        if held:
+            yield from _records(held, schema)
+
+    once = rows.mapInArrow(combined, rows.schema)
+    twice = once.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(combined, rows.schema)
+    return twice.select(key, F.timestamp_seconds("at").alias("window_start"),
+                        F.timestamp_seconds(F.col("at") + size_seconds).alias("window_end"), name)
+
+
+def _records(groups: dict[tuple, object], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    columns = zip(*((*group, value) for group, value in groups.items()))
+    arrays = [pa.array(c, f.type) for c, f in zip(columns, schema)]
+    if arrays:
+        yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
 def steps_total(readings: DataFrame, size_seconds: int) -> DataFrame:
     """Step total per account per tumbling window of ``size_seconds``; null if it lies beyond 64 bits."""
     return combine_per_key(readings, exact_sum("steps_count"), size_seconds,
