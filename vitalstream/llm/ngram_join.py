@@ -5,8 +5,8 @@ rare to frequent; two documents that are similar enough share at least one
 n-gram among the first few of each.  Only those prefixes are joined.  The
 length filter drops pairs whose sets differ too much in size, the positional
 filter those whose rest after the shared n-gram is too short, and the suffix
-filter those whose n-grams fall too differently into 128 ranges.  What remains
-is verified once per pair on the whole sets.
+filter those whose bitmaps, of some four bits per n-gram, have too little in
+common.  What remains is verified once per pair on the whole sets.
 
 Only the groups that the links form are returned, so pairs inside a group
 need not all be listed.  A group of many near copies shares its n-grams:
@@ -24,15 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import components, written
+from .tables import components, lean, written
 from .words import Words, mix, shingle_sets, slices, sums_per_text, text_bytes
 
 #: N-grams held by more documents than this are compared through a typical member.
 DENSE = 16
 #: The most frequent n-grams that are counted when ordering; any others rank as rare.
 COUNTED = 1 << 20
-_WINDOW = 1_500_000
-_RANGES = 128
+_WINDOW = 1_000_000
 
 
 def _sets(batches, width: int) -> Iterator[tuple]:
@@ -55,6 +54,26 @@ def _unseen(seen: set, keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return new
 
 
+def _bitmap(grams: np.ndarray) -> bytes:
+    """A bit for each n-gram's last digits, in at least four times as many bits as n-grams."""
+    size = 1 << max(6, (4 * len(grams) - 1).bit_length())
+    bits = np.zeros(size, bool)
+    bits[grams & np.uint64(size - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _most_shared(a: bytes, n: int, b: bytes, m: int) -> int:
+    """The most n-grams that sets of n and m n-grams with these bitmaps can share.
+
+    The common bits, and the n-grams that fell on a bit taken before.
+    """
+    a, b = (np.frombuffer(x, np.uint8) for x in (a, b))
+    size = min(len(a), len(b))
+    a, b = (np.bitwise_or.reduce(x.reshape(-1, size), axis=0) for x in (a, b))
+    common, own, other = (int(np.bitwise_count(x).sum()) for x in (a & b, a, b))
+    return common + min(n - own, m - other)
+
+
 def _describe(width: int):
     def run(batches):
         seen, held, size = set(), [], 0
@@ -64,19 +83,17 @@ def _describe(width: int):
             edge = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1], [True]]))
             many = np.diff(edge) >= 4
             none = pa.nulls(int(many.sum()), pa.int64())
-            return pa.record_batch([none, none, none, pa.nulls(len(none), pa.list_(pa.int32())),
+            return pa.record_batch([none, none, none, pa.nulls(len(none), pa.binary()),
                                     pa.array(grams[edge[:-1][many]].view(np.int64)),
                                     pa.array(np.diff(edge)[many])], names=names)
 
-        names = ["id", "n", "key", "ranges", "gram", "seen"]
+        names = ["id", "n", "key", "bits", "gram", "seen"]
         for ids, keys, grams, ends in _sets(batches, width):
             n = np.diff(ends)
             none = pa.nulls(len(ids), pa.int64())
-            ranges = np.repeat(np.arange(len(n)), n) * _RANGES + (grams >> np.uint64(57)).astype(np.int64)
-            counts = np.bincount(ranges, minlength=_RANGES * len(n)).astype(np.int32)
-            starts = pa.array(np.arange(len(n) + 1) * _RANGES, pa.int32())
-            yield pa.record_batch([ids, pa.array(n), pa.array(keys.view(np.int64)),
-                                   pa.ListArray.from_arrays(starts, pa.array(counts)), none, none], names=names)
+            bits = [_bitmap(grams[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            yield pa.record_batch([ids, pa.array(n), pa.array(keys.view(np.int64)), pa.array(bits, pa.binary()),
+                                   none, none], names=names)
             held.append(grams[np.repeat(_unseen(seen, keys, n), n)])
             size += len(held[-1])
             if size > _WINDOW:
@@ -84,7 +101,7 @@ def _describe(width: int):
                 seen, held, size = set(), [], 0
         if size:
             yield frequent()
-    return run
+    return lean(run)
 
 
 def _prefixes(width: int, percent: int, parts: int, frequent):
@@ -145,7 +162,7 @@ def _prefixes(width: int, percent: int, parts: int, frequent):
                 seen, held, size = set(), [], 0
         if size:
             yield from packed()
-    return run
+    return lean(run)
 
 
 def _may_link(n, m, shared, percent: int):
@@ -210,7 +227,17 @@ def _meet(percent: int):
             if len(pairs):
                 yield rows([np.zeros(len(pairs), np.uint64), pairs[:, 0].copy(), none, none,
                             none.astype(np.float32)], pairs[:, 1].copy())
-    return run
+    return lean(run)
+
+
+def _may_be_close(percent: int):
+    """The pairs whose bitmaps allow them to be similar enough."""
+    def run(batches):
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("bits_a", "n_a", "bits_b", "n_b")))
+            kept = [_may_link(n, m, _most_shared(a, n, b, m), percent) for a, n, b, m in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+    return lean(run)
 
 
 def _marked_sets(width: int, marks):
@@ -227,7 +254,7 @@ def _marked_sets(width: int, marks):
                 pa.array(keys.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.view(np.int64)))],
                 names=["key", "grams"])
-    return run
+    return lean(run)
 
 
 _MARKS = 1 << 26
@@ -246,13 +273,12 @@ def _similar_enough(pairs: DataFrame, texts: DataFrame, classes: DataFrame, widt
                     ) -> DataFrame:
     """The pairs ``a, b`` of set hashes whose sets are similar enough.
 
-    The suffix filter comes first and needs only each set's counts per range.
+    The suffix filter comes first and needs only each set's bitmap.
     The documents of the pairs left are read again: a bitmap of 8 MB, whatever
     the input, marks them; a document marked by chance changes no result.
     """
-    shared = "aggregate(zip_with(ranges_a, ranges_b, (x, y) -> least(x, y)), 0, (x, y) -> x + y)"
-    pairs = written(_sides(pairs, classes.select("key", "n", "ranges"))
-                    .where(f"{100 + percent} * {shared} >= {percent} * (n_a + n_b)").select("a", "b"), "ngram-pairs")
+    pairs = written(_sides(pairs, classes.select("key", "n", "bits"))
+                    .mapInArrow(_may_be_close(percent), "a bigint, b bigint"), "ngram-pairs")
     spark = pairs.sparkSession
     ends = pairs.select("a").unionAll(pairs.select(F.col("b").alias("a"))).distinct()
     blocks = (ends.join(classes, ends.a == classes.key).selectExpr(f"{_MARK} AS mark")
@@ -299,13 +325,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     found = written(texts.mapInArrow(
-        _describe(width), "id bigint, n bigint, key bigint, ranges array<int>, gram bigint, seen bigint"), "ngram-sets")
+        _describe(width), "id bigint, n bigint, key bigint, bits binary, gram bigint, seen bigint"), "ngram-sets")
     sets = found.where("gram IS NULL").select("id", "n", "key")
     counts = (found.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("seen").alias("seen"))
               .where(F.col("seen") > 2 * DENSE))
     frequent = spark.sparkContext.broadcast(_frequent(counts))
     classes = sets.where("n > 0 AND id IS NOT NULL").groupBy("key").agg(F.min("id").alias("id"))
-    described = written(found.where("gram IS NULL").select("id", "key", "n", "ranges").join(classes, ["id", "key"])
+    described = written(found.where("gram IS NULL").select("id", "key", "n", "bits").join(classes, ["id", "key"])
                         .dropDuplicates(["id", "key"]), "ngram-classes")
     total = sets.agg(F.sum("n")).first()[0] or 0
     parts = 1 + total * (100 - percent) // 100 // 1_500_000
