@@ -34,9 +34,10 @@ EXAMPLE = "example|sample|dummy|placeholder|change.?me|your|fixture|mock|xxxx|te
 #: Stands around each candidate while a text is cut up.
 _MARK = "\x01"
 #: What a credential's name is given, quoted or not; or a long word with a digit, from where its run of characters starts.
+#: The first digit lies within 1,000 characters, so a line of any length is read in one pass.
 _CANDIDATE = (r"(?<![\w.-])([\w.-]{0,40}?(?i:" + NAMED + r")[\w.-]{0,40}[\"']?\s{0,3}[=:]\s{0,3}[\"']?)"
               r"((?<=\")[^\"\n]{4,}(?=\")|(?<=')[^'\n]{4,}(?=')|[^\s\"'`,;&<>]{3,}[^\s\"'`,;&<>.:)\]}])"
-              r"|(?<![A-Za-z0-9][+/_.@:-]{0,8})(?=[A-Za-z+/_.@:-]*[0-9])"
+              r"|(?<![A-Za-z0-9][+/_.@:-]{0,8})(?=[A-Za-z0-9])(?=[A-Za-z+/_.@:-]{0,1000}+[0-9])"
               r"([A-Za-z0-9][A-Za-z0-9+/_.@:-]{14,}[A-Za-z0-9+/_-])")
 #: Words that made-up passwords and passphrases are put together from.
 _NOUNS = ("Winter|Dragon|Orange|Silver|Monkey|Garden|Bridge|Flower|Rocket|Copper|Tiger|Planet|Castle|River|Butter|"
