@@ -58,12 +58,22 @@ class Encoder:
         ends = ends.tolist()
         return [ids[a:b] for a, b in zip([0] + ends, ends)]
 
+    def _ends_in_letter(self, core: str) -> bool:
+        """Whether a letter or digit stands last once the tokenizer has normalised the word.
+
+        The lower case of a Turkish capital I with a dot ends in a combining dot, which joins what follows.
+        """
+        last = core[-1]
+        if last.isalnum() and not last.isascii() and self.tokenizer.normalizer:
+            last = self.tokenizer.normalizer.normalize_str(last)[-1:]
+        return last.isalnum()
+
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words, each as its core and its closing punctuation."""
         known, parts, new = self.known, [], set()
         for word in words:
             core = word.rstrip(_MARKS) if self.parts_marks else word
-            if not core or not core[-1].isalnum():
+            if not core or not self._ends_in_letter(core):
                 core = word
             tail = word[len(core):]
             if self.any_case and core.isascii() and core.isalpha():
