@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import shipped
+from .tables import lean, shipped
 from .words import Words, shingle_sets, slices, text_bytes
 
 #: Items of one index; a larger benchmark is searched one index after another.
@@ -127,7 +127,7 @@ def _search(shared, threshold: float, overlap: float):
                 d, *rest = zip(*rows)
                 yield pa.record_batch([batch.column(0).take(pa.array(d)), *map(pa.array, rest)],
                                       names=["doc_id", "item_id", "score", "question", "answer", "word"])
-    return run
+    return lean(run)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -8,7 +8,6 @@ weights are fitted on a bounded sample of them.
 """
 
 import pickle
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import shipped
+from .tables import lean, shipped, written
 
 UNDETERMINED = "und"
 #: Hashed n-gram features.
 FEATURES = 1 << 15
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +57,7 @@ class LanguageModel:
         return raw / raw.sum()
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not _LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         at, counts = ngram_counts(text)
         p = self.scores(at, self.features(at, counts))
@@ -115,17 +113,18 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         return LanguageModel([UNDETERMINED], np.ones(FEATURES), np.zeros((FEATURES, 1)))
     shares = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / len(sizes) / n))))
     chosen = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < shares[F.col(label_col)] * (1 << 20)
-    found = rows.select(text_col, label_col, chosen.alias("sampled")).mapInArrow(
-        _gather, "label string, at array<int>, counts array<int>").toPandas()
+    found = written(rows.select(text_col, label_col, chosen.alias("sampled")).mapInArrow(
+        lean(_gather), "label string, at array<int>, counts array<int>"), "language-counts")
     labels = sorted(sizes)
     seen = np.zeros(FEATURES, np.int64)
-    for at, counts in found.loc[found.label.isna(), ["at", "counts"]].itertuples(index=False):
-        seen[np.asarray(at, np.int64)] += np.asarray(counts, np.int64)
+    for r in (found.where("label IS NULL").selectExpr("inline(arrays_zip(at, counts))").groupBy("at")
+              .agg(F.sum("counts").alias("n")).collect()):
+        seen[r["at"]] = r.n
+    found = found.where("label IS NOT NULL").toPandas()
     rarity = np.log((1 + sum(sizes.values())) / (1 + seen)) + 1
     model = LanguageModel(labels, rarity, np.zeros((FEATURES, len(labels))))
-    examples = found[found.label.notna()]
     examples = [(labels.index(y), np.asarray(at), model.features(np.asarray(at), np.asarray(c)))
-                for y, at, c in examples.itertuples(index=False) if len(at)]
+                for y, at, c in found.itertuples(index=False) if len(at)]
     np.random.RandomState(1).shuffle(examples)
     held, fitted = examples[::5], [e for i, e in enumerate(examples) if i % 5]
     _follow_leader(model, fitted or held, l1, l2, rate, passes)

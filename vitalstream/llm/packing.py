@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import lean
 from .tokens import encoded, tokenizer_text
 
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -110,7 +111,7 @@ def _pack(definition: str, end_id: int, capacity: int):
             close(window)
         if rows:
             yield batch()
-    return run
+    return lean(run)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",

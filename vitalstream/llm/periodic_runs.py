@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import lean
 from .words import Words, mix, slices, text_bytes
 
 SCHEMA = ("runs array<struct<start: bigint, length: bigint, period: bigint>>, "
@@ -161,7 +162,7 @@ def _search(min_words: int, min_periods: int):
                 yield pa.record_batch([batch.column(0).slice(lo, hi - lo), pa.array(runs, pa.list_(_RUN)),
                                        pa.array(strongest, _RUN), pa.array(texts, pa.binary()).cast(pa.string())],
                                       names=["id", "runs", "strongest", "collapsed"])
-    return run
+    return lean(run)
 
 
 def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

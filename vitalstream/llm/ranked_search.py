@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import shipped, written
+from .tables import lean, shipped, written
 from .words import Words, slices, text_bytes
 
 #: Queries searched in one pass over the documents; more take further passes with the same results.
@@ -136,7 +136,7 @@ def _count(shared):
         held = np.flatnonzero(found)
         yield pa.record_batch([pa.array(np.append(held, [-1, -2])), pa.array(np.append(found[held], [texts, words]))],
                               names=["term", "n"])
-    return run
+    return lean(run)
 
 
 def _search(shared, weights: np.ndarray, texts: int, words: int, k: int):
@@ -154,7 +154,7 @@ def _search(shared, weights: np.ndarray, texts: int, words: int, k: int):
         query, place = np.nonzero(best.scores)
         yield pa.record_batch([pa.array(query), pa.array(best.docs[query, place]), pa.array(best.scores[query, place])],
                               names=["query", "doc_id", "score"])
-    return run
+    return lean(run)
 
 
 def ranked_documents(docs: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "doc_id", text_col: str = "text",

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import lean
 from .tokens import encoded, tokenizer_text
 
 SCHEMA = ("window_id bigint, ids binary, segment_ends array<int>, position_resets array<int>, "
@@ -102,7 +103,7 @@ def _matrices(definition: str, end_id: int, capacity: int, chunk_tokens: int, wi
                 yield from packed()
                 pieces, held = [], 0
         yield from packed()
-    return run
+    return lean(run)
 
 
 def token_matrix(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
