@@ -5,10 +5,17 @@ widest, at a weighted median, until each leaf holds one shard's bytes.  Rows
 that are alike in source, language and length therefore share shards.  The
 medians come from histograms that Spark sums over all rows; only histograms
 of bounded size reach the driver.
+
+Equal texts stay together.  A text whose copies weigh a noticeable part of a
+shard would leave no even cut, so such texts get their shards first, the
+heaviest one going to the emptiest shard; the tree then fills what room is
+left.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +23,9 @@ from .tables import written
 
 _BITS = 31
 _BINS = 4096
-#: Equal texts that together weigh more than this part of a shard may be spread over shards.
-HEAVY = 0.05
+#: Texts whose copies together weigh more than this part of a shard are placed before the tree; there are at most
+#: ``shards / HEAVY`` of them.
+HEAVY = 0.01
 #: Rows that one task numbers at a time, on average.
 _NUMBERED = 100_000
 
@@ -73,6 +81,21 @@ def _medians(rows: DataFrame, ranges: dict[int, tuple[int, int]], shares: dict[i
     return found
 
 
+def _left_share(room: list[float]) -> float:
+    """The part of the room that lies in the first half of the shards."""
+    return sum(room[:len(room) // 2]) / sum(room) if sum(room) else 0.5
+
+
+def _place_heavy(weights: list[tuple[int, int]], shards: int) -> tuple[dict[int, int], list[int]]:
+    """A shard for each ``(text, weight)``, the heaviest first and into the emptiest, and the shards' loads."""
+    loads, placed = [(0, shard) for shard in range(shards)], {}
+    for weight, text in sorted(((w, t) for t, w in weights), reverse=True):
+        load, shard = heapq.heappop(loads)
+        placed[text] = shard
+        heapq.heappush(loads, (load + weight, shard))
+    return placed, [load for load, _ in sorted(loads, key=lambda x: x[1])]
+
+
 def kd_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text",
               metadata: tuple[str, ...] = ("source", "lang")) -> DataFrame:
     """Assign every row to a shard from 0 to ``shards`` - 1 with near-equal bytes.
@@ -81,8 +104,8 @@ def kd_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: st
     dimensions are the ``metadata`` columns and the text's length.  Returns
     ``id_col, size, text_crc32, shard, slot``; slots count from 0 within a
     shard without gaps.  Equal texts stay in one shard unless their copies
-    together weigh over a twentieth of a shard; those are spread to keep the
-    sizes equal.  An empty table gives no rows.
+    together outweigh a shard; those are spread by id.  An empty table gives
+    no rows.
     """
     names = [f"m{i}" for i in range(len(metadata))]
     rows = written(docs.select(
@@ -90,20 +113,30 @@ def kd_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: st
         F.crc32(text_col).alias("crc"), F.xxhash64(text_col).alias("same"),
         *(F.col(c).cast("string").alias(m) for c, m in zip(metadata, names))), "shard-rows")
     total = rows.agg(F.sum("size")).first()[0] or 0
-    copies = rows.groupBy("same").agg(
-        F.count("*").alias("n"), (F.sum("size") <= HEAVY * total / shards).alias("together"),
-        *(F.min(m).alias(f"{m}_all") for m in names)).where("n > 1")
-    rows = rows.join(copies, "same", "left").withColumn("together", F.coalesce("together", F.lit(True)))
+    groups = written(rows.groupBy("same").agg(
+        F.count("*").alias("n"), F.sum("size").alias("weight"), *(F.min(m).alias(f"{m}_all") for m in names))
+        .where((F.col("n") > 1) | (F.col("weight") > HEAVY * total / shards)), "shard-texts")
+    heavy = [(r.same, r.weight) for r in groups.where(F.col("weight") > HEAVY * total / shards).collect()]
+    own, loads = _place_heavy([(text, w) for text, w in heavy if w * shards <= total], shards)
+    room = [max(0.0, total / shards - load) for load in loads]
+    first = docs.sparkSession.createDataFrame([(text, own.get(text, -1)) for text, _ in heavy],
+                                              "same bigint, own int")
+    rows = rows.join(F.broadcast(first), "same", "left")
+    copies = groups.where(F.col("weight") <= HEAVY * total / shards).drop("n", "weight")
+    settled = rows.where("own IS NOT NULL").select("*", *(F.lit(None).cast("string").alias(f"{m}_all") for m in names))
+    rows = rows.where("own IS NULL").join(copies, "same", "left").unionByName(settled).withColumn(
+        "together", F.coalesce(F.col("own") >= 0, F.lit(True)))
     tie = _top_bits(F.when(F.col("together"), F.col("same")).otherwise(F.xxhash64("id")))
     places = [_top_bits(F.xxhash64(F.when(F.col("together"), F.coalesce(f"{m}_all", m)).otherwise(F.col(m))))
               for m in names] + [F.floor(F.log2("size") * (1 << (_BITS - 6)))]
     at = F.array(*(F.shiftleft(p.cast("bigint"), _BITS) + tie for p in places))
-    rows = written(rows.select("id", "size", "crc", at.alias("at")), "shard-places")
+    rows = written(rows.select("id", "size", "crc", F.when(F.col("own") >= 0, F.col("own")).alias("own"), at.alias("at")),
+                   "shard-places")
 
     cuts: dict[int, tuple[int, int]] = {}
     split, leaves, spans = {1: (0, shards)}, {}, None
     while split:
-        placed = rows.withColumn("node", _node(cuts)).where(F.col("node").isin(list(split)))
+        placed = rows.where("own IS NULL").withColumn("node", _node(cuts)).where(F.col("node").isin(list(split)))
         spread = {r.node: [(r[f"low{d}"], r[f"high{d}"]) for d in range(len(places))]
                   for r in placed.groupBy("node").agg(*(
                       f(F.col("at")[d]).alias(f"{name}{d}") for d in range(len(places))
@@ -117,7 +150,7 @@ def kd_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: st
                   for n in split}
         medians = _medians(placed.withColumn("x", F.col("at")[_lookup(widest)]),
                            {n: spread[n][d] for n, d in widest.items()},
-                           {n: (end - first) // 2 / (end - first) for n, (first, end) in split.items()},
+                           {n: _left_share(room[first:end]) for n, (first, end) in split.items()},
                            total // shards // 1000)
         cuts |= {n: (widest[n], medians[n]) for n in split}
         split = {child: part for n, (first, end) in split.items() for child, part in (
@@ -125,7 +158,7 @@ def kd_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: st
 
     parts = 1 + rows.count() // shards // _NUMBERED
     placed = rows.withColumn("node", _node(cuts)).select(
-        "id", "size", "crc", _lookup(leaves).cast("int").alias("shard"),
+        "id", "size", "crc", F.coalesce("own", _lookup(leaves).cast("int")).alias("shard"),
         F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
     before = placed.groupBy("shard", "part").count().select(
         "shard", "part", (F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count"))
