@@ -134,23 +134,36 @@ def license_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     single = found.select(id_col, "passage", best(F.col("own")).alias("best"))
     # without an end that shares less than this with the templates, a run would be closer to them
-    shares = lambda own: (F.size(own) > 0) & (F.size(F.array_intersect(own, every)) >= threshold / 2 * F.size(own))
     most = int(high * max(len(text.split()) for _, text in templates)) + 1
+
+    def measured(p: Column) -> Column:
+        own = _bigrams(F.split(p, " "))
+        shared = F.size(F.array_intersect(own, every))
+        return F.struct(p.alias("p"), (F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit(""))) + 1).alias("words"),
+                        ((shared > 0) & (shared >= threshold / 2 * F.size(own))).alias("end"))
+
+    # each step is exploded from an array of one, so that no later filter computes it again for each paragraph
+    once = lambda column: F.explode(F.array(column))
     runs = (docs.where(F.col(text_col).rlike(r"\n[^\p{L}\p{N}\n]*\n"))
-            .select(F.col(id_col), F.filter(paragraphs, lambda p: p != "").alias("ps")).where("size(ps) > 1")
-            .withColumn("ends", F.filter(F.sequence(F.lit(0), F.size("ps") - 1),
-                                         lambda i: shares(_bigrams(F.split(F.get("ps", i), " ")))))
-            .where("size(ends) > 1")
-            .withColumn("runs", F.expr(
-                "filter(flatten(transform(ends, i -> transform("
-                f"filter(ends, j -> j BETWEEN i AND i + {most}), j -> struct(i, j, "
-                "array_join(slice(ps, i + 1, j - i + 1), ' ') AS p)))), "
-                f"r -> length(r.p) - length(replace(r.p, ' ', '')) + 1 BETWEEN {smallest} AND {most})")))
-    runs = runs.select(id_col, F.transform("runs", lambda r: F.struct(
-        best(_bigrams(F.split(r.p, " "))).alias("best"), r.i.alias("i"), r.j.alias("j"), r.p.alias("p"))).alias("runs"))
-    runs = runs.select(id_col, F.expr(
+            .select(F.col(id_col), once(F.transform(F.filter(paragraphs, lambda p: p != ""), measured)).alias("ps"))
+            .where("size(filter(ps, p -> p.end)) > 1"))
+    # the paragraphs from each start on that hold no more words than the longest passage
+    runs = runs.select(id_col, "ps", once(F.expr(
+        f"transform(filter(sequence(0, size(ps) - 1), i -> ps[i].end AND ps[i].words <= {most}), i -> struct(i, "
+        f"aggregate(slice(ps, i + 1, {most}), struct(0 AS words, -1 AS more), (a, p) -> struct(a.words + p.words AS words, "
+        f"a.more + int(a.words + p.words <= {most}) AS more)).more AS more))")).alias("starts"))
+    runs = runs.select(id_col, once(F.expr(
+        "flatten(transform(starts, s -> transform(filter(sequence(s.i, s.i + s.more), j -> ps[j].end), j -> "
+        "struct(s.i AS i, j AS j, array_join(transform(slice(ps, s.i + 1, j - s.i + 1), p -> p.p), ' ') AS p))))"
+        )).alias("runs"))
+    runs = runs.select(id_col, once(F.transform("runs", lambda r: F.struct(
+        r.i.alias("i"), r.j.alias("j"), r.p.alias("p"), _bigrams(F.split(r.p, " ")).alias("own")))).alias("runs"))
+    runs = runs.select(id_col, once(F.transform(
+        F.filter("runs", lambda r: F.size(r.own).between(smallest, largest)),
+        lambda r: F.struct(best(r.own).alias("best"), r.i.alias("i"), r.j.alias("j"), r.p.alias("p")))).alias("runs"))
+    runs = runs.select(id_col, once(F.expr(
         f"array_sort(transform(filter(runs, r -> r.best.dice >= {threshold}), "
-        "r -> struct(-r.best.dice AS far, r.j - r.i AS more, r.i, r.j, r.p, r.best))) AS runs"))
+        "r -> struct(-r.best.dice AS far, r.j - r.i AS more, r.i, r.j, r.p, r.best)))")).alias("runs"))
     runs = runs.select(id_col, F.explode(F.expr(
         "aggregate(runs, slice(runs, 1, 0), (kept, r) -> "
         "if(exists(kept, k -> k.i <= r.j AND r.i <= k.j), kept, concat(kept, array(r))))")).alias("r")).where("r.more > 0")
