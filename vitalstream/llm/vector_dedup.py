@@ -21,6 +21,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,8 +95,9 @@ class Quantiser:
         return total
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    """One row per vector; shorter ones are filled up with zeros."""
+    return np.frombuffer(b"".join(v.ljust(8 * width, b"\0") for v in column.to_pylist()), np.float64).reshape(-1, width)
 
 
 def _unit(batches):
@@ -116,20 +118,20 @@ def _unit(batches):
 
 
 def _assign(model, reach: float, probes: int):
+    """Add the list that stores each vector, and the lists in which its partners are looked up."""
     def run(batches):
         own = pickle.loads(model.value)
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            vectors = _matrix(batch.column(2))
-            for lo in range(0, len(vectors), BLOCK):
-                some, part = vectors[lo:lo + BLOCK], batch.slice(lo, BLOCK)
-                if probes:
-                    at, lists = np.nonzero(own.probes(some, reach, probes))
-                else:
-                    at, lists = np.arange(len(some)), _nearest(some, own.centroids)
-                part = part.take(pa.array(at))
-                yield pa.record_batch([*part.columns, pa.array(lists.astype(np.int32))], names=[*part.schema.names, "list"])
+            for lo in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(lo, BLOCK)
+                vectors = _matrix(part.column("unit"), own.centroids.shape[1])
+                stored = _nearest(vectors, own.centroids).astype(np.int32)
+                asked = own.probes(vectors, reach, probes)
+                asked[np.arange(len(vectors)), stored] = True
+                ends = np.concatenate([[0], np.cumsum(asked.sum(axis=1))]).astype(np.int32)
+                asked = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(asked)[1].astype(np.int32)))
+                yield pa.record_batch([*part.columns, pa.array(stored), asked],
+                                      names=[*part.schema.names, "list", "asks"])
     return run
 
 
@@ -148,31 +150,39 @@ def _joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare(model, cosine: float, reach: float):
-    """Link the queries of one block with the entries of another."""
+    """Link the queries of one block with the entries of another.
+
+    A link counts for the query.  It counts for the entry too where the entry
+    never asks in the query's list, so that both ends count it once.
+    """
     def run(entries: pa.Table, queries: pa.Table) -> pa.Table:
         own = pickle.loads(model.value)
         out = []
         if entries.num_rows and queries.num_rows:
-            stored, ids = _matrix(entries["unit"]), entries["id"].to_numpy()
-            counts = entries["n"].to_numpy()
-            lists = entries["list"].to_numpy()
+            width, lists = own.centroids.shape[1], entries["list"].to_numpy()
+            stored, ids, counts = _matrix(entries["unit"], width), entries["id"].to_numpy(), entries["n"].to_numpy()
             codes = own.encode(stored, lists)
             limits = reach + own.errors(stored, lists, codes) + 1e-4
-            asked, asking = _matrix(queries["unit"]), queries["id"].to_numpy()
-            label, asked_label = entries["label"].to_numpy(), queries["label"].to_numpy()
+            asks = entries["asks"].combine_chunks()
+            pairs = np.repeat(np.arange(len(ids)), pc.list_value_length(asks).to_numpy(zero_copy_only=False))
+            asks = pairs * len(own.centroids) + pc.list_flatten(asks).to_numpy(zero_copy_only=False)
+            asked, asking, asked_counts = _matrix(queries["unit"], width), queries["id"].to_numpy(), queries["n"].to_numpy()
+            home = queries["home"].to_numpy()
+            kind, asked_kind = (np.stack([t["label"].to_numpy(), pc.binary_length(t["unit"]).to_numpy()], axis=1)
+                                for t in (entries, queries))
             for lo in range(0, len(asked), 256):
                 some = asked[lo:lo + 256]
                 q, e = np.nonzero(own.distances(some, own.centroids[lists[0]], codes) <= (limits ** 2).astype(np.float32))
-                same = asked_label[lo + q] == label[e]
+                same = (asked_kind[lo + q] == kind[e]).all(axis=1)
                 q, e = q[same], e[same]
-                close = np.einsum("ij,ij->i", some[q], stored[e]) >= cosine
+                close = (np.einsum("ij,ij->i", some[q], stored[e]) >= cosine) & (asking[lo + q] != ids[e])
                 q, e = q[close], e[close]
                 if len(q):
-                    links = np.bincount(q, weights=counts[e], minlength=len(some)).astype(np.int64)
-                    near, least = _joined(asking[lo:lo + 256][q], ids[e])
+                    near, least = _joined(asking[lo + q], ids[e])
                     n = np.zeros(len(near), np.int64)
-                    has = np.flatnonzero(links)
-                    n[np.searchsorted(near, asking[lo:lo + 256][has])] = links[has]
+                    np.add.at(n, np.searchsorted(near, asking[lo + q]), counts[e])
+                    alone = ~np.isin(e * len(own.centroids) + home[lo + q], asks)
+                    np.add.at(n, np.searchsorted(near, ids[e[alone]]), asked_counts[lo + q[alone]])
                     out.append((near, least, n))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip("abn", columns)))
@@ -190,7 +200,12 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     fitted on about ``sample`` vectors; all are indexed, in a list for each
     hundred vectors, up to one for each 20 of the sample.  Vectors that are
     null, empty, zero or hold null or non-finite numbers, and rows without
-    label, link with nothing.  Vectors of one label must have one length.
+    label, link with nothing; vectors of different lengths never link.
+
+    Each vector looks for partners in the ``probes`` lists nearest to it, and
+    a link is found if either end finds the other.  With as many probes as
+    lists the search is exact.  ``subspaces`` is the number of codes that
+    stand for a vector.
     """
     spark = vectors.sparkSession
     reach = float(np.sqrt(2 - 2 * cosine))
@@ -199,33 +214,35 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     usable = written(rows.where("id IS NOT NULL").mapInArrow(_unit, "id bigint, label bigint, unit binary"), "vectors")
     same = written(usable.groupBy("label", "unit").agg(F.min("id").alias("id"), F.count("*").alias("n"))
                    .select("id", "label", "unit", "n"), "vectors")
-    total = same.count()
+    total, width = same.agg(F.count("*"), F.max(F.octet_length("unit")) / 8).first()
     if not total:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"),
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     chosen = same.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, sample / total)).select("unit")
-    points = [np.frombuffer(r.unit, np.float64) for r in chosen.collect()] or [np.frombuffer(same.first().unit, np.float64)]
-    model = shipped(spark, Quantiser.fit(np.stack(points), 1 + min(total // 100, len(points) // 20), subspaces))
-
-    schema = "id bigint, label bigint, unit binary, n bigint, list int"
-    entries = same.mapInArrow(_assign(model, reach, 0), schema)
-    queries = same.mapInArrow(_assign(model, reach, probes), schema)
+    points = _matrix(pa.array([r.unit for r in chosen.collect()] or [same.first().unit]), int(width))
+    model = shipped(spark, Quantiser.fit(points, 1 + min(total // 100, len(points) // 20), subspaces))
+
+    entries = written(same.mapInArrow(_assign(model, reach, probes), "id bigint, label bigint, unit binary, n bigint, "
+                                      "list int, asks array<int>"), "vector-places")
+    # aliased, for both frames stem from one table and are cogrouped below
+    queries = entries.select(*(F.col(c).alias(c) for c in ("id", "label", "unit", "n")), F.col("list").alias("home"),
+                             F.explode("asks").alias("list"))
     sizes = (entries.groupBy("list").count().withColumnRenamed("count", "entries")
              .join(queries.groupBy("list").count().withColumnRenamed("count", "queries"), "list")
              .select("list", F.ceil(F.col("entries") / BLOCK).alias("e"), F.ceil(F.col("queries") / (4 * BLOCK)).alias("q")))
     sizes = written(sizes, "vector-lists")
     block = F.pmod(F.xxhash64("id"), F.col("e")).alias("eb"), F.pmod(F.xxhash64("id"), F.col("q")).alias("qb")
-    entries = entries.join(sizes, "list").select("id", "label", "unit", "n", "list", block[0],
+    entries = entries.join(sizes, "list").select("id", "label", "unit", "n", "list", "asks", block[0],
                                               F.explode(F.sequence(F.lit(0), F.col("q") - 1)).alias("qb"))
-    queries = queries.join(sizes, "list").select("id", "label", "unit", "list", F.explode(F.sequence(F.lit(0), F.col("e") - 1)).alias("eb"),
-                                              block[1])
+    queries = queries.join(sizes, "list").select("id", "label", "unit", "n", "home", "list", block[1],
+                                              F.explode(F.sequence(F.lit(0), F.col("e") - 1)).alias("eb"))
     by = ["list", "eb", "qb"]
     found = written(entries.groupBy(*by).cogroup(queries.groupBy(*by)).applyInArrow(
         _compare(model, cosine, reach), "a bigint, b bigint, n bigint"), "vector-links")
     groups = components(found.select("a", "b"))
     links = found.groupBy("a").agg(F.sum("n").alias("links"))
     classes = (same.join(links, same.id == links.a, "left").join(groups.withColumnRenamed("id", "g"), F.col("g") == same.id, "left")
-               .select("label", "unit", (F.greatest(F.coalesce("links", "n"), "n") - 1).alias("links"),
+               .select("label", "unit", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"),
                        F.coalesce("component", same.id).alias("component")))
     placed = usable.join(classes, ["label", "unit"]).select(F.col("id").alias("i"), "links", "component")
     component = F.coalesce("component", "id")
