@@ -80,6 +80,11 @@ def is_json_value(text: Column) -> Column:
                       F.lit(False))
 
 
+def array_size(text: Column) -> Column:
+    """The number of elements of a text known to be one JSON array."""
+    return F.size(F.from_json(text, "array<string>", _STRICT))
+
+
 def is_object_text(text: Column) -> Column:
     """For text known to be one JSON value: is that value an object?"""
     return strip_json_ws(text).startswith("{")

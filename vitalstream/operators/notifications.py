@@ -48,7 +48,8 @@ def event_instant(event_time: Column) -> Column:
     return F.when(event_time.rlike(_EVENT_TIME), zoned.try_cast("timestamp"))
 
 
-def _bad_path(part: Column) -> Column:
+def bad_path(part: Column) -> Column:
+    """Whether a folder or file name starts with a slash or climbs up."""
     return part.startswith("/") | part.rlike(_DOTDOT_SEGMENT)
 
 
@@ -76,7 +77,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     fields_ok = (event_time.isNotNull() & bucket_name.isNotNull()
                  & folder_name.isNotNull() & file_name.isNotNull())
     event_ts = event_instant(event_time)
-    path_ok = ~_bad_path(folder_name) & ~_bad_path(file_name)
+    path_ok = ~bad_path(folder_name) & ~bad_path(file_name)
     valid = F.col("_utf8") & ok & fields_ok & event_ts.isNotNull() & path_ok
 
     reason = (F.when(valid, F.lit(None).cast("string"))

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import config
 from ..functions.totals import exact_sum
 from ..operators import cogroup as C
 from ..operators import excursions as X
+from ..operators import outlook as O
 from ..operators import vitals as V
 from ..operators import windows as W
+from ..session import new_run_folder
 from .readings import valid_readings
 
+#: The forecast learns from readings before this instant.
+LEARNED_UNTIL = datetime(2025, 3, 14, tzinfo=timezone.utc)
+
 
 def steps_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.steps_5min(valid_readings(spark, data_dir))
@@ -64,3 +71,15 @@ def glucose_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
 def vitals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and UTC day: readings, step total and mean glucose."""
     return V.daily_summary(valid_readings(spark, data_dir))
+
+
+def activity_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, how glucose changes after walking."""
+    return O.activity_response(account_vitals(spark, data_dir))
+
+
+def glucose_forecast(spark: SparkSession, data_dir: str, cut: datetime = LEARNED_UNTIL) -> DataFrame:
+    """Each account's expected mean glucose for the next 15 minutes, beside what came."""
+    path = f"{new_run_folder(spark, 'forecast')}/pairs"
+    O.with_next(account_vitals(spark, data_dir)).write.parquet(path)
+    return O.glucose_forecast(spark.read.parquet(path), cut)
