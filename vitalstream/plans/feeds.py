@@ -112,7 +112,7 @@ def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
                                              F.col("payload").alias("value"))
     run_available(rows.writeStream.format("parquet").option("path", f"{root}/out")
                   .option("checkpointLocation", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out")
+    return spark.read.schema("msg_id bigint, publish_time timestamp, value binary").parquet(f"{root}/out")
 
 
 def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
