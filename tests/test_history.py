@@ -38,6 +38,19 @@ def test_readings_are_equal_by_value(spark, scratch):
     assert dict(map(tuple, days.collect())) == {"1970-01-01": "B", "1970-01-02": "A", "2100-01-01": "a", "+294247-01-10": "A"}
 
 
+def test_the_stored_history_is_read_without_moving_it(spark, scratch):
+    history.store_history(_lines(spark, ("x", "A", 5, 1, 1), ("y", "A", 90000, 1, 1)), f"{scratch}/table", f"{scratch}/rejects")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table of any size
+    try:
+        stored = history.read_history(spark, f"{scratch}/table")
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        assert stored.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_history_accounts_for_every_reading(spark, sf001):
     stored = history.readings_history(spark, sf001).cache()
     valid = readings.valid_readings(spark, sf001)

@@ -26,8 +26,12 @@ def utc_day(ts: Column) -> Column:
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """day, the reading, ts, and ``copies``: the number of lines that hold it."""
-    return (readings.groupBy(*READING).agg(F.min("ts").alias("ts"), F.count("*").alias("copies"))
+    """day, the reading, ts, and ``copies``: the number of lines that hold it.
+
+    ``ts`` follows from the reading's time, so it is not shuffled.
+    """
+    return (readings.groupBy(*READING).agg(F.count("*").alias("copies"))
+            .withColumn("ts", R.event_time(F.col("time")))
             .select(utc_day(F.col("ts")).alias("day"), "account", "time", "ts", "steps_count", "glucose_level", "copies"))
 
 

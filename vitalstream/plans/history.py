@@ -16,7 +16,7 @@ from .readings import valid_readings
 
 HISTORY = ("day date, account string, time double, ts timestamp, steps_count bigint, glucose_level double, "
            "copies bigint")
-_DECODED = ("object_name string, line_no int, reason string, line string, account string, time double, ts timestamp, "
+_DECODED = ("object_name string, line_no int, reason string, line string, account string, time double, "
             "steps_count bigint, glucose_level double")
 
 
@@ -25,16 +25,18 @@ def store_history(lines: DataFrame, table: str, rejects: str) -> None:
 
     The lines must hold all readings of their days, as these days are
     replaced in the table; others stay.  Rejects are replaced per reason.
-    Each line is decoded once.
+    Each line is decoded once; of a valid one only the reading is kept, of a
+    rejected one where it stands.
     """
     spark, decoded = lines.sparkSession, new_run_folder(lines.sparkSession, "decoded")
     rejected = F.col("reason").isNotNull()
     R.decode_lines(lines).select(
-        "object_name", "line_no", "reason", F.when(rejected, F.col("line")).alias("line"), "account", "time", "ts",
-        "steps_count", "glucose_level", rejected.alias("rejected")).write.partitionBy("rejected").parquet(decoded)
+        *(F.when(rejected, F.col(c)).alias(c) for c in ("object_name", "line_no", "reason", "line")),
+        *H.READING, rejected.alias("rejected")).write.partitionBy("rejected").parquet(decoded)
     rows = spark.read.schema(f"{_DECODED}, rejected boolean").parquet(decoded)
     add_version(H.distinct_readings(rows.where("NOT rejected")), table, "day")
-    add_version(rows.where("rejected").select("object_name", "line_no", "reason", "line"), rejects, "reason")
+    add_version(rows.where("rejected").select("object_name", "line_no", "reason", "line").hint("rebalance", "reason"),
+                rejects, "reason")
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
