@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import shutil
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from vitalstream.operators import notifications as N
@@ -219,18 +220,15 @@ def test_stored_sums_merge_and_read_only_what_is_near(spark, scratch, monkeypatc
 def test_a_table_may_be_one_file_or_a_folder_of_files(spark, scratch):
     # Made-up messages; the second part repeats one of the first.
     parts = [[(1, b"a"), (2, b"\xff")], [(2, b"\xff"), (3, b"")]]
-    for i, part in enumerate(parts):
+    for part in parts:
         rows = [(n, payload, dt.datetime(2025, 3, 3, 0, n)) for n, payload in part]
         spark.createDataFrame(rows, "msg_id long, payload binary, publish_time timestamp").coalesce(1) \
             .write.mode("append").parquet(f"{scratch}/folder/notices.parquet")
         spark.createDataFrame([(9,)], "other long").write.mode("append").parquet(f"{scratch}/folder/events.parquet")
-    pq.write_table(pq.read_table(f"{scratch}/folder/notices.parquet"), _made(f"{scratch}/file") + "/notices.parquet")
+    spark.read.parquet(f"{scratch}/folder/notices.parquet").coalesce(1).write.parquet(f"{scratch}/one")
+    os.makedirs(f"{scratch}/file")
+    shutil.copyfile(*glob.glob(f"{scratch}/one/*.parquet"), f"{scratch}/file/notices.parquet")
     for form in ("folder", "file"):
         got = feeds_jobs.message_source(spark, f"{scratch}/{form}")
         assert got.columns == ["msg_id", "publish_time", "value"]
         assert sorted((r.msg_id, bytes(r.value)) for r in got.collect()) == [(1, b"a"), (2, b"\xff"), (3, b"")]
-
-
-def _made(folder: str) -> str:
-    os.makedirs(folder)
-    return folder
