@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,7 @@ class Encoder:
         if not self.by_word or any(s in text for s in self.special):
             return self._ids([text])[0]
         words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
+        new = set(filterfalse(self.known.__contains__, words))
         if new:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known = {"": b""}
